@@ -37,3 +37,20 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers: zip it once per session and add it
+    with ``addPyFile`` (a cluster would install the wheel instead)."""
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if sc.getConf().get("spark.tickwise.shipped", "false") == "true" or getattr(sc, "_tickwise_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="tickwise-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "tickwise"), "zip", root_dir=os.path.dirname(pkg_dir),
+                                  base_dir="tickwise")
+    sc.addPyFile(archive)
+    sc._tickwise_shipped = True
