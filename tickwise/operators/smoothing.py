@@ -30,6 +30,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickwise.config import BOUNDED_LOOKBACK, DEFAULT_BLOCK_ROWS, PERIODS
 from tickwise.operators.indicators import output_columns
+from tickwise.session import ship_package
 
 RECURSIVE_FAMILIES = ("ema", "macd", "ppo", "trix", "dmi", "fi", "kdjk")
 _CHUNK = 64
@@ -232,6 +233,7 @@ def block_indicators(
                 extra[k] = filled
         return pd.concat([res, extra], axis=1)[[f.name for f in schema.fields]]
 
+    ship_package(blocked.sparkSession)
     return blocked.groupBy("symbol", "blk").applyInPandas(run, schema)
 
 
@@ -260,6 +262,7 @@ def carry_fill(df: DataFrame, fills: dict[str, float | None], key: str = "symbol
             out[f"_carry_{i}"] = vals[c].astype(float)
         return out
 
+    ship_package(df.sparkSession)
     carry = last.groupBy(key).applyInPandas(run, carry_schema)
     joined = df.join(carry, [key, "blk"], "left")
     cols = []
