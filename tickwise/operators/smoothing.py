@@ -30,7 +30,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickwise.config import BOUNDED_LOOKBACK, DEFAULT_BLOCK_ROWS, PERIODS
 from tickwise.operators.indicators import output_columns
-from tickwise.session import ship_package
+from tickwise.session import compute_partitions, ship_package
 
 RECURSIVE_FAMILIES = ("ema", "macd", "ppo", "trix", "dmi", "fi", "kdjk")
 _CHUNK = 64
@@ -233,8 +233,12 @@ def block_indicators(
                 extra[k] = filled
         return pd.concat([res, extra], axis=1)[[f.name for f in schema.fields]]
 
-    ship_package(blocked.sparkSession)
-    return blocked.groupBy("symbol", "blk").applyInPandas(run, schema)
+    spark = blocked.sparkSession
+    ship_package(spark)
+    # A fixed-count hash repartition on the group keys: adaptive execution leaves it as is,
+    # and the grouping below reuses it without another shuffle.
+    spread = blocked.repartition(compute_partitions(spark), "symbol", "blk")
+    return spread.groupBy("symbol", "blk").applyInPandas(run, schema)
 
 
 def carry_fill(df: DataFrame, fills: dict[str, float | None], key: str = "symbol") -> DataFrame:

@@ -54,3 +54,12 @@ def ship_package(spark: SparkSession) -> None:
                                   base_dir="tickwise")
     sc.addPyFile(archive)
     sc._tickwise_shipped = True
+
+
+def compute_partitions(spark: SparkSession) -> int:
+    """Partitions for a stage that is heavy in CPU but light in bytes (the per-block pandas
+    passes). Adaptive execution sizes shuffle partitions by bytes and would merge such a
+    stage into a few tasks, so these stages repartition to a fixed count: the configured
+    shuffle partitions, and at least two per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, 2 * spark.sparkContext.defaultParallelism)
