@@ -18,6 +18,17 @@ def finite(c) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(math.inf))
 
 
+def all_of(conds) -> Column:
+    """AND of many conditions as a balanced tree, so that hundreds of terms stay shallow
+    enough for the planner's recursive passes."""
+    conds = list(conds)
+    if not conds:
+        return F.lit(True)
+    while len(conds) > 1:
+        conds = [conds[i] & conds[i + 1] if i + 1 < len(conds) else conds[i] for i in range(0, len(conds), 2)]
+    return conds[0]
+
+
 def present(c) -> Column:
     """True when the value is neither NULL nor NaN (infinities count as values)."""
     c = col(c)

@@ -245,29 +245,21 @@ def carry_fill(df: DataFrame, fills: dict[str, float | None], key: str = "symbol
     """Complete last-defined-value fills across blocks.
 
     ``df`` holds each block's own rows, already filled within the block. The last row of
-    each block carries the block's last defined values; a small per-symbol pass over those
-    rows (one per block) forward-fills them from block to block, and each block's rows
-    take the carry from the blocks before it, then the default."""
+    each block carries the block's last defined values; a running ``last(ignorenulls)``
+    window over those summary rows (one per block, so a symbol holds rows / block_rows of
+    them) carries them from block to block, and each block's rows take the carry from the
+    blocks before it, then the default."""
+    from pyspark.sql import Window
     from pyspark.sql import functions as F
 
     names = list(fills)
     if not names:
         return df
     last = df.groupBy(key, "blk").agg(F.max_by(F.struct(*names), F.col("t")).alias("_s"))
-    last = last.select(key, "blk", *[F.col("_s")[c].alias(c) for c in names])
-    carry_schema = StructType([last.schema[key], last.schema["blk"]]
-                              + [StructField(f"_carry_{i}", DoubleType()) for i in range(len(names))])
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("blk").reset_index(drop=True)
-        vals = pdf[names].ffill().shift(1)
-        out = pd.DataFrame({key: pdf[key], "blk": pdf["blk"]})
-        for i, c in enumerate(names):
-            out[f"_carry_{i}"] = vals[c].astype(float)
-        return out
-
-    ship_package(df.sparkSession)
-    carry = last.groupBy(key).applyInPandas(run, carry_schema)
+    before = Window.partitionBy(key).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    defined = {c: F.when(~F.isnan(F.col("_s")[c]), F.col("_s")[c]) for c in names}
+    carry = last.select(key, "blk", *[F.last(defined[c], ignorenulls=True).over(before).alias(f"_carry_{i}")
+                                      for i, c in enumerate(names)])
     joined = df.join(carry, [key, "blk"], "left")
     cols = []
     for c in df.columns:

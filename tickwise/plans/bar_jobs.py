@@ -16,7 +16,7 @@ from tickwise.operators import bank as bank_ops
 from tickwise.operators import dataset as ds
 from tickwise.operators import labels as lab
 from tickwise.operators.blocks import number_rows
-from tickwise.session import materialize, read_table, work_path
+from tickwise.session import materialize, read_table, shared_dir, work_path
 from tickwise.sources.bars import current_bars, series
 
 
@@ -84,7 +84,7 @@ def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
     for c in ("open", "high", "low", "close", "adjusted_close", "volume", "dividend_amount", "split_coefficient"):
         complete = complete & (present(c) if c != "volume" else F.col(c).isNotNull())
     flagged = cur.withColumn("_complete", complete)
-    if spark.sparkContext.getCheckpointDir():
+    if shared_dir(spark):
         flagged.filter("_complete").drop("_complete").write.mode("overwrite").parquet(
             work_path(spark, "complete_bars"))
     return flagged.groupBy("symbol").agg(
@@ -181,7 +181,7 @@ def transform_splits(spark: SparkSession, root: str) -> DataFrame:
     outputs suffixed ``_xf``; the fitted statistics are saved as a table."""
     rows = ds.split_chronological(labelled_dataset(spark, root))
     stats = ds.fit_zscore(rows.filter(F.col("split") == "train"))
-    if spark.sparkContext.getCheckpointDir():
+    if shared_dir(spark):
         stats = materialize(stats, work_path(spark, "transform_statistics"))
     j, cols = ds.apply_zscore(rows, stats, suffix="_xf")
     return j.select("symbol", "ts", "split", *cols, F.col("labels").alias("labels_xf"))
@@ -205,10 +205,10 @@ def mutual_info_scores(spark: SparkSession, root: str) -> DataFrame:
 def select_features(spark: SparkSession, root: str) -> DataFrame:
     """225 features among the best by both scores; the manifest is written as a table."""
     tr = train_rows(spark, root)
-    if spark.sparkContext.getCheckpointDir():
+    if shared_dir(spark):
         tr = materialize(tr, work_path(spark, "train_rows"))
     chosen = ds.select_features(ds.anova_scores(tr), ds.mutual_info_scores(tr))
-    if spark.sparkContext.getCheckpointDir():
+    if shared_dir(spark):
         chosen = materialize(chosen, work_path(spark, "feature_manifest"))
     return chosen
 

@@ -9,7 +9,7 @@ from tickwise.functions.columns import argmax_first, probs3_valid
 from tickwise.operators import evaluation as ev
 from tickwise.operators import lineage as lin
 from tickwise.operators.labels import label_extrema as label_extrema_op
-from tickwise.session import read_table, work_path
+from tickwise.session import read_table, shared_dir, work_path
 from tickwise.sources.bars import series
 
 
@@ -81,7 +81,7 @@ def publish_blessed(spark: SparkSession, root: str) -> DataFrame:
     rows = latest.select("model_id", "symbol", "ts", "_r.*").filter(F.col("split") == "test")
     out = rows.join(gate, "model_id", "left_semi").select(
         "model_id", "symbol", "ts", argmax_first("probs").alias("prediction"), "scored_at")
-    if spark.sparkContext.getCheckpointDir():
+    if shared_dir(spark):
         base = work_path(spark, "published")
         out.write.mode("overwrite").parquet(f"{base}/rows")
         pushes = gate.select("model_id", F.lit("OUTPUT").alias("event_type"),

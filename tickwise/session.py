@@ -13,6 +13,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def shared_dir(spark: SparkSession) -> str | None:
+    """The shared folder named by ``spark.checkpoint.dir`` or the context's checkpoint
+    folder, or None when the session names neither."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
@@ -20,9 +26,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     that write intermediate tables refuse to run without one, because a machine-local
     folder is not visible to other executors.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    value = shared_dir(spark)
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return value
