@@ -114,3 +114,19 @@ def test_vendor_lines_parse_and_quarantine(spark):
     assert short["symbol"] == "ABC" and short["volume"] == 9000 and short["adjusted_close"] is None
     reasons = {r["line_no"]: r["reason"] for r in bad.collect()}
     assert reasons == {4: "bad date", 5: "bad open"}
+
+
+def test_schema_domains_at_the_size_limit(spark):
+    from tickwise.operators import profile as prof
+
+    n = 60
+    rows = [(f"v{i % 20:02d}", f"w{i % 21:02d}", None if i % 7 == 0 else "é" if i % 2 else "z", float(i))
+            for i in range(n)]
+    df = spark.createDataFrame(rows, "twenty STRING, twentyone STRING, sparse STRING, x DOUBLE")
+    got = {r["column"]: r for r in prof.infer_schema(df).collect()}
+    assert got["twenty"]["domain"] == sorted({f"v{i:02d}" for i in range(20)})
+    assert got["twentyone"]["domain"] is None
+    assert got["sparse"]["domain"] == ["z", "é"]
+    assert got["sparse"]["required"] is False
+    assert got["sparse"]["presence"] == pytest.approx(sum(1 for i in range(n) if i % 7) / n)
+    assert got["x"]["domain"] is None and got["x"]["type"] == "DOUBLE" and got["x"]["required"] is True

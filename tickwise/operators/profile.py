@@ -94,20 +94,25 @@ def histogram_density(series: DataFrame, bins: int = 20) -> DataFrame:
 
 
 def infer_schema(df: DataFrame, max_domain: int = 20) -> DataFrame:
-    """type, required, presence and small string domains of every column."""
+    """type, required, presence and small string domains of every column.
+
+    Distinct values are first estimated with HyperLogLog (one pass, no per-column copy of
+    the rows); only columns whose estimate could be at most ``max_domain`` get their exact
+    value sets collected, which is bounded because their cardinality is small."""
     spark = df.sparkSession
     strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     aggs = [F.count(F.lit(1)).alias("_n")]
     for f in df.schema.fields:
         aggs.append(F.count(F.col(f.name)).alias(f"_c_{f.name}"))
     for c in strings:
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d_{c}"))
+        aggs.append(F.approx_count_distinct(F.col(c), 0.01).alias(f"_d_{c}"))
     row = df.agg(*aggs).collect()[0]
-    small = [c for c in strings if row[f"_d_{c}"] <= max_domain]
+    candidates = [c for c in strings if row[f"_d_{c}"] <= 2 * max_domain + 8]
     domains = {}
-    if small:
-        drow = df.agg(*[F.sort_array(F.collect_set(F.col(c).cast("binary"))).alias(c) for c in small]).collect()[0]
-        domains = {c: [bytes(v).decode("utf-8") for v in drow[c]] for c in small}
+    if candidates:
+        drow = df.agg(*[F.sort_array(F.collect_set(F.col(c).cast("binary"))).alias(c) for c in candidates]).collect()[0]
+        domains = {c: [bytes(v).decode("utf-8") for v in drow[c]] for c in candidates
+                   if len(drow[c]) <= max_domain}
     n = row["_n"]
     data = []
     for f in df.schema.fields:
