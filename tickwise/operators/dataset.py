@@ -34,18 +34,38 @@ def current_strategy(settings: DataFrame) -> DataFrame:
             .groupBy("symbol").agg(F.max_by("strategy_type", "updated_at").alias("strategy_type")))
 
 
+def bar_labels(complete: DataFrame, settings: DataFrame | None, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``symbol, ts, labels`` of complete bank rows by each symbol's strategy (extrema by
+    default, moving-mean crossings for ``30_90_ma``), unlabelled rows dropped.
+
+    Only ``symbol, ts, close`` (and the strategy) go through the numbering and label
+    windows, so their shuffles move a few columns rather than the whole bank row."""
+    narrow = complete.select("symbol", "ts", "close")
+    if settings is not None:
+        narrow = narrow.join(current_strategy(settings), "symbol", "left")
+        labelled = label_numbered(narrow, "strategy_type", block_rows=block_rows, keep=["symbol", "ts"])
+    else:
+        labelled = label_numbered(narrow, None, block_rows=block_rows, keep=["symbol", "ts"])
+    return labelled.filter(F.col("labels").isNotNull())
+
+
 def labelled_dataset(bank: DataFrame, settings: DataFrame | None, raw: Iterable[str] = BANK_RAW,
                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Complete bank rows labelled by each symbol's strategy (extrema by default, moving-mean
-    crossings for ``30_90_ma``), computed on the complete rows only, unlabelled rows dropped."""
+    crossings for ``30_90_ma``), computed on the complete rows only, unlabelled rows dropped.
+    The labels are computed on a narrow projection and joined back once on ``(symbol, ts)``."""
     rows = complete_rows(bank, raw)
-    cols = rows.columns
-    if settings is not None:
-        rows = rows.join(current_strategy(settings), "symbol", "left")
-        labelled = label_numbered(rows, "strategy_type", block_rows=block_rows, keep=cols)
-    else:
-        labelled = label_numbered(rows, None, block_rows=block_rows, keep=cols)
-    return labelled.filter(F.col("labels").isNotNull())
+    labels = bar_labels(rows, settings, block_rows)
+    return rows.join(labels, ["symbol", "ts"]).select(*rows.columns, "labels")
+
+
+def labelled_splits(bank: DataFrame, settings: DataFrame | None, raw: Iterable[str] = BANK_RAW,
+                    block_rows: int = DEFAULT_BLOCK_ROWS, train: float = 0.8, val: float = 0.9) -> DataFrame:
+    """``labelled_dataset`` rows with their chronological ``split``. Labels and positions are
+    both computed on ``symbol, ts`` alone; the wide rows join back once."""
+    rows = complete_rows(bank, raw)
+    splits = split_chronological(bar_labels(rows, settings, block_rows), train, val)
+    return rows.join(splits, ["symbol", "ts"]).select(*rows.columns, "labels", "split")
 
 
 def with_positions(df: DataFrame, key: str = "symbol") -> DataFrame:

@@ -147,9 +147,15 @@ def labelled_dataset(spark: SparkSession, root: str, bank: DataFrame | None = No
     return ds.labelled_dataset(bank, settings(spark, root))
 
 
+def _labelled_splits(spark: SparkSession, root: str) -> DataFrame:
+    return ds.labelled_splits(indicator_bank(spark, root), settings(spark, root))
+
+
 def split_chronological(spark: SparkSession, root: str) -> DataFrame:
-    """train / validation / test by time within each symbol at 80% and 90%."""
-    return ds.split_chronological(labelled_dataset(spark, root)).select("symbol", "ts", "split")
+    """train / validation / test by time within each symbol at 80% and 90%. Only
+    ``symbol, ts`` of the labelled rows are needed, so no wide bank row is shuffled."""
+    labels = ds.bar_labels(ds.complete_rows(indicator_bank(spark, root)), settings(spark, root))
+    return ds.split_chronological(labels).select("symbol", "ts", "split")
 
 
 def split_stratified(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +185,7 @@ def zscore_scale(spark: SparkSession, root: str) -> DataFrame:
 def transform_splits(spark: SparkSession, root: str) -> DataFrame:
     """Standardisation fitted on each symbol's train split only, applied to every split,
     outputs suffixed ``_xf``; the fitted statistics are saved as a table."""
-    rows = ds.split_chronological(labelled_dataset(spark, root))
+    rows = _labelled_splits(spark, root)
     stats = ds.fit_zscore(rows.filter(F.col("split") == "train"))
     if shared_dir(spark):
         stats = materialize(stats, work_path(spark, "transform_statistics"))
@@ -188,7 +194,7 @@ def transform_splits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_rows(spark: SparkSession, root: str) -> DataFrame:
-    rows = ds.split_chronological(labelled_dataset(spark, root))
+    rows = _labelled_splits(spark, root)
     return rows.filter(F.col("split") == "train")
 
 
