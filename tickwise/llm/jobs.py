@@ -4,9 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.llm import quality_rules
+from tickwise.llm import mixing, quality_rules, token_counts, url_rules
+from tickwise.llm.tokens import tokenizer_file
 from tickwise.session import materialize, read_table, work_path
 
+#: Hosts and path beginnings of web pages that are blocked, and exceptions that are allowed.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def count_document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 2048 tokens."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer))
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weights 1, 2, 3 takes."""
+    return mixing.mix_sources(read_table(spark, folder, "documents"))
+
+
+def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_table(spark, folder, "pages"), rules)
+
 
 def judge_by_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Keep or drop every document by its text statistics."""
