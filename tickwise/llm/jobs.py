@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.llm import mixing, quality_rules, token_counts, url_rules
+from tickwise.llm import mixing, quality_rules, token_counts, token_files, url_rules
 from tickwise.llm.tokens import tokenizer_file
 from tickwise.session import materialize, read_table, work_path
 
@@ -17,6 +17,13 @@ def count_document_tokens(spark: SparkSession, folder: str, tokenizer: str | Non
     return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer))
 
 
+def write_document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files in document order, and read them back: each document's place, length and checksum."""
+    path = work_path(spark, "token_files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer), path)
+    return token_files.read_token_files(spark, path)
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources by weights 1, 2, 3 takes."""
     return mixing.mix_sources(read_table(spark, folder, "documents"))
