@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.llm import mixing, quality_rules, token_counts, token_files, url_rules
+from tickwise.llm import mixing, quality_rules, token_counts, token_files, url_rules, warc
 from tickwise.llm.tokens import tokenizer_file
 from tickwise.session import materialize, read_table, work_path
 
@@ -12,6 +12,13 @@ from tickwise.session import materialize, read_table, work_path
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, make every record readable alone, and read them back."""
+    path = work_path(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), f"{path}/whole")
+    return warc.read_records(warc.split_members(spark, f"{path}/whole", f"{path}/split"))
+
+
 def count_document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 2048 tokens."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer))
