@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.llm import mixing, quality_rules, token_counts, token_files, url_rules, warc
+from tickwise.llm import mixing, quality_classifier, quality_rules, token_counts, token_files, url_rules, warc
 from tickwise.llm.tokens import tokenizer_file
 from tickwise.session import materialize, read_table, work_path
 
@@ -19,6 +19,12 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_records(warc.split_members(spark, f"{path}/whole", f"{path}/split"))
 
 
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality, by a network fitted to the labels."""
+    docs = read_table(spark, folder, "documents")
+    return quality_classifier.score_documents(docs, quality_classifier.fit_classifier(docs, read_table(spark, folder, "labels")))
+
+
 def count_document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 2048 tokens."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer))
