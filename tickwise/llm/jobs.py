@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwise.llm import mixing, quality_classifier, quality_rules, token_counts, token_files, url_rules, warc
+from tickwise.llm import mixing, quality_classifier, quality_rules, repeats, token_counts, token_files, url_rules, warc
 from tickwise.llm.tokens import tokenizer_file
 from tickwise.session import materialize, read_table, work_path
 
@@ -52,3 +53,9 @@ def judge_by_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Keep or drop every document by its text statistics."""
     counts = materialize(quality_rules.document_counts(read_table(spark, folder, "documents")), work_path(spark, "text_counts"))
     return quality_rules.judge_documents(counts, quality_rules.fit_rules(counts, read_table(spark, folder, "labels")))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat 13 or more words of an earlier one, and a digest of the rest."""
+    kept = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
