@@ -10,7 +10,7 @@ from tickwise.llm import token_counts
 from tickwise.llm.tokens import Encoder
 
 TEXTS = ["", None, "  ", "Don't stop: it's 3.14!", "a<|endoftext|>b <|startoftext|> c", "x | y|z ||", "É\u0301 e\u0301\u2003=\u0338 \u0301x",
-         "ΣΑΣ İstanbul ß", "word " * 30_000, "unbroken" * 20_000, "tab\tand\nline\x0bfeeds\x85 \x1c.", "日本語 テキスト 한국어"]
+         "ΣΑΣ İstanbul ß", "word " * 30_000, "unbroken" * 20_000, "in, IN. don't! a's? e\u0301, x9. <|endoftext|>. a** ,. (a) é!* a|. a.b.", "tab\tand\nline\x0bfeeds\x85 \x1c.", "日本語 テキスト 한국어"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
@@ -35,7 +35,7 @@ def test_words_beyond_the_kept_ones(monkeypatch):
     monkeypatch.setattr("tickwise.llm.tokens.KEPT_WORDS", 3)
     monkeypatch.setattr("tickwise.llm.tokens.BATCH_BYTES", 8)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    small, texts = Encoder(path, len), ["one two", "three four five six", "one six seven"]
+    small, texts = Encoder(path, lengths=True), [b"one two", b"three four five six", b"one six seven"]
     counts = [0, 0, 0]
     for i, part in small.parts(texts):
         counts[i] += sum(part)

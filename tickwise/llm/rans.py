@@ -12,7 +12,7 @@ import zlib
 import numpy as np
 
 #: Frequencies add up to 2 ** PRECISION. Lane states lie from 2 ** 31 up to 2 ** 63.
-PRECISION, LANES, BLOCK_IDS = 20, 2048, 1 << 20
+PRECISION, LANES, BLOCK_IDS = 20, 4096, 2 << 20
 _TOTAL, _LOW, _WORD = 1 << PRECISION, np.uint64(1 << 31), np.uint64(32)
 _BITS, _SLOTS = np.uint64(PRECISION), np.uint64(_TOTAL - 1)
 

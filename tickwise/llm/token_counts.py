@@ -22,11 +22,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
     are each counted; other columns are ignored.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = encoder(tokenizer, len)
+        texts = encoder(tokenizer, lengths=True)
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens = np.zeros(part.num_rows, dtype=np.int64)
-                for row, lengths in texts.parts(x.as_py() for x in part["text"]):
+                for row, lengths in texts.parts(part["text"].cast("binary").to_pylist()):
                     tokens[row] += sum(lengths)
                 yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "n_bytes": np.diff(utf8(part["text"])[1]),
                                                   "n_tokens": tokens, "over_limit": tokens > limit})

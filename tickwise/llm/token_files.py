@@ -24,11 +24,6 @@ from tickwise.llm.words import slices
 SHARD_IDS = 8 << 20
 
 
-def id_bytes(ids: np.ndarray) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers."""
-    return ids.astype("<u4").tobytes()
-
-
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) -> None:
     """Write the ids of every text of ``docs``, each closed by ``end_id``, to the folder ``path``.
 
@@ -40,8 +35,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
                "checkpoints array<struct<begin: long, ids: long, crc32: long>>, payload binary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, part, shard = encoder(tokenizer, id_bytes), TaskContext.get().partitionId(), 0
-        end = id_bytes(np.array([end_id]))
+        texts, part, shard = encoder(tokenizer), TaskContext.get().partitionId(), 0
+        end = end_id.to_bytes(4, "little")
         doc_ids, lengths, pieces = [], [], []
 
         def close() -> pa.RecordBatch:
@@ -53,7 +48,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
             schema = _schema(batch.schema.field("doc_id").type)
             for some in slices(batch, "text"):
                 of_row: list[list[bytes]] = [[] for _ in range(some.num_rows)]
-                for row, values in texts.parts(x.as_py() for x in some["text"]):
+                for row, values in texts.parts(some["text"].cast("binary").to_pylist()):
                     of_row[row].append(b"".join(values))
                 for doc_id, values in zip(some["doc_id"].to_pylist(), of_row):
                     pieces += [*values, end]

@@ -8,8 +8,9 @@ comes again needs no second encoding. Other tokenizers get each text whole.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 
@@ -18,26 +19,20 @@ KEPT_WORDS = 1_000_000
 #: Texts are encoded in batches of about this many bytes, whatever their number; a longer text is cut.
 BATCH_BYTES = 1 << 20
 _MARK = "|"
-
-
-class _Known(dict):
-    """Words with their values; those of the present batch only are in ``extra``."""
-
-    extra: dict[bytes, object] = {}
-
-    def __missing__(self, word: bytes):
-        return self.extra[word]
+#: Punctuation that may end a word and is encoded apart from it.
+_TAIL = b".,;:!?*$%&#)"
 
 
 class Encoder:
-    """Turns texts into values, one for each word or whole text, made from its ids by ``of``.
+    """Turns texts into values, one for each word or whole text: its ids as little-endian
+    unsigned 32-bit integers, or just their number if ``lengths``.
 
     ``path`` is a tokenizer file: ``.json`` or ``.model``. No begin, end or other tokens are
     added and nothing is cut off; special strings inside texts are taken as by default.
     """
 
-    def __init__(self, path: str, of: Callable[[np.ndarray], object]):
-        self.of, self.known = of, _Known()
+    def __init__(self, path: str, lengths: bool = False):
+        self.lengths, self.known = lengths, {}
         if path.endswith(".model"):
             import sentencepiece
 
@@ -54,29 +49,45 @@ class Encoder:
         blanks, a, b, both, mark = self._encode([" \t\n\r\x0b\x0c", "one", "two", "one \n\ttwo ", _MARK])
         self.by_word = not blanks and a + b == both and len(mark) == 1
         self.mark = mark[0]
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x, dtype=np.uint32) for x in self._encode(texts)]
-
-    def _word_ids(self, words: list[bytes]) -> dict[bytes, object]:
+        tails = [chr(c) for c in _TAIL] + ["!?***"]
+        whole, alone = self._encode(["one" + t for t in tails]), self._encode(tails)
+        self.tail = _TAIL if all(x == a + t for x, t in zip(whole, alone)) else b""
+
+    def _cut(self, ids: list[int], mark: int = -1) -> list[bytes | int]:
+        """The values of the runs of ids between marks."""
+        array = np.array(ids, dtype="<u4")
+        cuts = [-1, *np.flatnonzero(array == mark).tolist(), len(ids)] if mark >= 0 else [-1, len(ids)]
+        if self.lengths:
+            return [j - i - 1 for i, j in pairwise(cuts)]
+        raw = array.tobytes()
+        return [raw[4 * i + 4:4 * j] for i, j in pairwise(cuts)]
+
+    def _word_values(self, words: Iterable[bytes]) -> dict[bytes, bytes | int]:
         """Values of distinct words. A thousand go into one text with a mark between them,
         which costs the tokenizer less; words that hold the mark go alone."""
         mark = _MARK.encode()
-        alone, plain = [w for w in words if mark in w], [w for w in words if mark not in w]
-        made = dict(zip(alone, map(self.of, self._ids([w.decode() for w in alone]))))
-        groups = [plain[i:i + 1000] for i in range(0, len(plain), 1000)]
-        for group, ids in zip(groups, self._ids([b" | ".join(g).decode() for g in groups])):
-            cuts = [-1, *np.flatnonzero(ids == self.mark).tolist(), len(ids)]
-            made.update((w, self.of(ids[i + 1:j])) for w, i, j in zip(group, cuts[:-1], cuts[1:], strict=True))
+        plain = [w for w in words if mark not in w]
+        groups = [plain[i:i + 1000] for i in range(0, len(plain), 1000)] + [[w] for w in words if mark in w]
+        made = {}
+        for group, ids in zip(groups, self._encode([b" | ".join(g).decode() for g in groups])):
+            made.update(zip(group, self._cut(ids, self.mark if len(group) > 1 else -1), strict=True))
         return made
 
-    def parts(self, texts: Iterable[str | None]) -> Iterator[tuple[int, list]]:
-        """For each text in turn one or more pairs: its number, and the values of its next
-        part. A null is an empty text. Parts are gathered into batches by their bytes."""
+    def _new_values(self, words: set[bytes]) -> dict[bytes, bytes | int]:
+        """Values of words that are not known yet. Many are a known word and its punctuation."""
+        stems = {w: stem for w in words if len(stem := w.rstrip(self.tail)) < len(w) and stem[-1:].isalpha()} if self.tail else {}
+        pieces = (words - stems.keys()).union(stems.values(), (w[len(stem):] for w, stem in stems.items()))
+        made = self._word_values(pieces.difference(self.known))
+        of = lambda piece: made[piece] if piece in made else self.known[piece]
+        return made | {w: of(stem) + of(w[len(stem):]) for w, stem in stems.items()}
+
+    def parts(self, texts: Iterable[bytes | None]) -> Iterator[tuple[int, list]]:
+        """For each text, in UTF-8, in turn one or more pairs: its number, and the values of its
+        next part. A null is an empty text. Parts are gathered into batches by their bytes."""
         batch: list[tuple[int, list[bytes]]] = []
         size = 0
         for i, text in enumerate(texts):
-            raw, at = (text or "").encode(), 0
+            raw, at = text or b"", 0
             while at == 0 or at < len(raw):
                 to = raw.find(b" ", at + BATCH_BYTES) if self.by_word else -1
                 piece = raw[at:to] if to >= 0 else raw[at:]
@@ -89,21 +100,23 @@ class Encoder:
 
     def _values(self, batch: list[tuple[int, list[bytes]]]) -> Iterator[tuple[int, list]]:
         if not self.by_word:
-            yield from zip((i for i, _ in batch), ([self.of(x)] for x in self._ids([t.decode() for _, (t,) in batch])))
+            yield from zip((i for i, _ in batch), map(self._cut, self._encode([t.decode() for _, (t,) in batch])))
             return
-        made = self._word_ids(list(set().union(*(words for _, words in batch)).difference(self.known)))
+        found = [list(map(self.known.get, words)) for _, words in batch]
+        partly = [i for i, values in enumerate(found) if None in values]
+        new = {w for i in partly for w, value in zip(batch[i][1], found[i]) if value is None}
+        made = self._new_values(new)
+        for i in partly:
+            found[i] = [made[w] if value is None else value for w, value in zip(batch[i][1], found[i])]
         if len(self.known) + len(made) <= KEPT_WORDS:
             self.known.update(made)
-        else:
-            self.known.extra = made
-        for i, words in batch:
-            yield i, list(map(self.known.__getitem__, words))
+        yield from zip((i for i, _ in batch), found)
 
 
 @cache
-def encoder(path: str, of: Callable[[np.ndarray], object]) -> Encoder:
+def encoder(path: str, lengths: bool = False) -> Encoder:
     """A worker's encoder, kept with its known words from task to task."""
-    return Encoder(path, of)
+    return Encoder(path, lengths)
 
 
 def tokenizer_file(name: str, path: str | None = None) -> str:
