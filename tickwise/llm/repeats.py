@@ -68,8 +68,9 @@ def anchor_map(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
-    """``doc_id`` and ``starts``: word positions at which windows of ``size`` words begin that also
-    begin somewhere in a document with a smaller id. A document may have several rows."""
+    """Per document that has any, ``doc_id`` and ``runs``: where (``place``) and in how many words
+    next to each other (``length``) windows of ``size`` words begin that also begin somewhere in a
+    document with a smaller id."""
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     spark = docs.sparkSession
     bits = spark.sparkContext.broadcast(anchor_map(docs, size))
@@ -90,10 +91,20 @@ def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
                 head = window_codes(words.code, half)[whole] if half else np.zeros(len(whole), np.uint64)
                 tail = window_codes(words.code, size - half)[whole + half]
                 order = np.lexsort((doc, tail, head))
-                head, tail, doc, place = head[order], tail[order], doc[order], place[order]
-                known = _later(head, tail, doc)
-                yield pa.RecordBatch.from_pydict({"head": head.view(np.int64), "tail": tail.view(np.int64), "doc_id": doc,
-                                                  "place": place.astype(np.int32), "known": known})
+                later = _later(head[order], tail[order], doc[order])
+                known = np.zeros(len(order), bool)
+                known[order[later]] = True
+                whole = whole[known]
+                begins = np.flatnonzero(np.append(True, (np.diff(whole) != 1) | (np.diff(row[known]) != 0))[:len(whole)])
+                length = np.diff(np.append(begins, len(whole)))
+                yield rows(None, None, doc[known][begins], place[known][begins], length)
+                order = order[~later]
+                yield rows(head[order].view(np.int64), tail[order].view(np.int64), doc[order], place[order], None)
+
+    def rows(head, tail, doc, place, length) -> pa.RecordBatch:
+        column = lambda values, kind: pa.nulls(len(doc), kind) if values is None else pa.array(values, kind)
+        return pa.RecordBatch.from_arrays([column(head, pa.int64()), column(tail, pa.int64()), pa.array(doc), column(place, pa.int32()),
+                                           column(length, pa.int32())], ["head", "tail", "doc_id", "place", "length"])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Go through sorted suffixes; the first one of a node has its smallest document."""
@@ -111,10 +122,11 @@ def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
                                                  ["doc_id", "place"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = materialize(docs.mapInArrow(suffixes, f"head long, tail long, doc_id {kind}, place int, known boolean"), work_path(spark, "suffixes"))
-    walked = (found.where("NOT known").select("head", "tail", "doc_id", "place").repartitionByRange("head", "tail")
+    found = materialize(docs.mapInArrow(suffixes, f"head long, tail long, doc_id {kind}, place int, length int"), work_path(spark, "suffixes"))
+    walked = (found.where("length IS NULL").select("head", "tail", "doc_id", "place").repartitionByRange("head", "tail")
               .sortWithinPartitions("head", "tail", "doc_id").mapInArrow(walk, f"doc_id {kind}, place int"))
-    return found.where("known").select("doc_id", "place").union(walked).groupBy("doc_id").agg(F.collect_list("place").alias("starts"))
+    runs = found.where("length IS NOT NULL").select("doc_id", "place", "length").union(walked.select("*", F.lit(1)))
+    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("place", "length")).alias("runs"))
 
 
 def _later(head: np.ndarray, tail: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -138,14 +150,14 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 counts, removed, kept = [], [], []
-                for text, starts in zip(part["text"], part["starts"]):
+                for text, runs in zip(part["text"], part["runs"]):
                     words = (text.as_py() or "").encode().split()
                     gone = 0
-                    if starts.is_valid:
+                    if runs.is_valid:
                         change = np.zeros(len(words) + 1, np.int64)
-                        places = np.unique(starts.values.to_numpy())
-                        change[places] += 1
-                        change[places + size] -= 1
+                        place, length = (runs.values.field(i).to_numpy() for i in (0, 1))
+                        np.add.at(change, place, 1)
+                        np.add.at(change, place + length + size - 1, -1)
                         stays = np.cumsum(change[:-1]) == 0
                         gone = len(words) - int(stays.sum())
                         words = [words[i] for i in np.flatnonzero(stays).tolist()]
