@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import mixing, quality_classifier, quality_rules, repeats, token_counts, token_files, url_rules, warc
+from tickwise.llm import leaks, mixing, quality_classifier, quality_rules, repeats, set_join, token_counts, token_files, url_rules, warc
 from tickwise.llm.tokens import tokenizer_file
 from tickwise.session import materialize, read_table, work_path
 
@@ -31,6 +31,16 @@ def count_document_tokens(spark: SparkSession, folder: str, tokenizer: str | Non
     return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer))
 
 
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold items of the benchmark, also with up to 15 percent of the words edited."""
+    return leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose sets of four-word shingles are at least 85 percent the same."""
+    return set_join.link_documents(read_table(spark, folder, "documents"), size=4, percent=85)
+
+
 def write_document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Write the token ids of all documents to files in document order, and read them back: each document's place, length and checksum."""
     path = work_path(spark, "token_files")

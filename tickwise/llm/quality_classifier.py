@@ -48,3 +48,13 @@ def score_documents(docs: DataFrame, network: Network, threshold: float = 0.7) -
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
             .mapInArrow(score, f"doc_id {kind}, held_out boolean, score double, predicted int"))
+
+
+def keep_good(docs: DataFrame, network: Network, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text scores ``threshold`` or more."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(network.score(*utf8(part["text"])) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
