@@ -17,11 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.tables import id_table
 from tickwise.llm.words import Words, find_words, slices, whole_windows, window_codes
-from tickwise.session import materialize, work_path
 
 #: Words in an anchor's run, and bits of the map of repeated anchors: 32 MB for any input. A fuller map lets more windows be sorted.
 ANCHOR_WORDS, MAP_BITS = 5, 28
@@ -72,8 +73,7 @@ def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
     next to each other (``length``) windows of ``size`` words begin that also begin somewhere in a
     document with a smaller id."""
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    spark = docs.sparkSession
-    bits = spark.sparkContext.broadcast(anchor_map(docs, size))
+    bits = docs.sparkSession.sparkContext.broadcast(anchor_map(docs, size))
     half = size // 2
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,31 +102,34 @@ def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
                 yield rows(head[order].view(np.int64), tail[order].view(np.int64), doc[order], place[order], None)
 
     def rows(head, tail, doc, place, length) -> pa.RecordBatch:
+        """Runs have no suffix to sort; their place takes its part, to spread them over the tasks."""
+        head = place.astype(np.int64) << 40 if head is None else head
         column = lambda values, kind: pa.nulls(len(doc), kind) if values is None else pa.array(values, kind)
         return pa.RecordBatch.from_arrays([column(head, pa.int64()), column(tail, pa.int64()), pa.array(doc), column(place, pa.int32()),
                                            column(length, pa.int32())], ["head", "tail", "doc_id", "place", "length"])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Go through sorted suffixes; the first one of a node has its smallest document."""
+        """Go through sorted suffixes; the first one of a node has its smallest document. Runs pass through."""
         last = None
         for batch in batches:
+            run = batch["length"].is_valid()
+            yield batch.filter(run).select(["doc_id", "place", "length"])
+            batch = batch.filter(pc.invert(run))
+            if not batch.num_rows:
+                continue
             head, tail, doc = (batch[c].to_numpy() for c in ("head", "tail", "doc_id"))
             if last is not None:
                 head, tail, doc = (np.append(a, b) for a, b in zip(last, (head, tail, doc)))
             later = _later(head, tail, doc)
-            if len(doc):
-                begin = np.flatnonzero((head == head[-1]) & (tail == tail[-1]))[0]
-                later_here = later[len(later) - batch.num_rows:]
-                last = head[begin], tail[begin], doc[begin]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].filter(pa.array(later_here)), batch["place"].filter(pa.array(later_here))],
-                                                 ["doc_id", "place"])
+            begin = np.flatnonzero((head == head[-1]) & (tail == tail[-1]))[0]
+            last = head[begin], tail[begin], doc[begin]
+            found = batch.filter(pa.array(later[len(later) - batch.num_rows:]))
+            yield pa.RecordBatch.from_arrays([found["doc_id"], found["place"], pa.array(np.ones(found.num_rows, np.int32))], ["doc_id", "place", "length"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = materialize(docs.mapInArrow(suffixes, f"head long, tail long, doc_id {kind}, place int, length int"), work_path(spark, "suffixes"))
-    walked = (found.where("length IS NULL").select("head", "tail", "doc_id", "place").repartitionByRange("head", "tail")
-              .sortWithinPartitions("head", "tail", "doc_id").mapInArrow(walk, f"doc_id {kind}, place int"))
-    runs = found.where("length IS NOT NULL").select("doc_id", "place", "length").union(walked.select("*", F.lit(1)))
-    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("place", "length")).alias("runs"))
+    return (docs.mapInArrow(suffixes, f"head long, tail long, doc_id {kind}, place int, length int").repartitionByRange("head", "tail")
+            .sortWithinPartitions("head", "tail", "doc_id").mapInArrow(walk, f"doc_id {kind}, place int, length int")
+            .groupBy("doc_id").agg(F.collect_list(F.struct("place", "length")).alias("runs")))
 
 
 def _later(head: np.ndarray, tail: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -142,7 +145,8 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     kept, joined by one space.
 
     A word goes if any window of ``size`` words around it also begins in a document with a
-    smaller id; windows are judged on the texts as given. ``doc_id`` is a whole number. Null texts
+    smaller id; windows are judged on the texts as given. Of equal texts only the first is searched,
+    as the others lose all their words anyhow. ``doc_id`` is a whole number. Null texts
     have no words, rows without an id keep theirs, and rows that share an id are taken to share
     their text. Other columns are ignored.
     """
@@ -150,9 +154,11 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 counts, removed, kept = [], [], []
-                for text, runs in zip(part["text"], part["runs"]):
+                for text, runs, copied in zip(part["text"], part["runs"], part["copied"].to_pylist()):
                     words = (text.as_py() or "").encode().split()
                     gone = 0
+                    if copied and len(words) >= size:
+                        gone, words = len(words), []
                     if runs.is_valid:
                         change = np.zeros(len(words) + 1, np.int64)
                         place, length = (runs.values.field(i).to_numpy() for i in (0, 1))
@@ -168,5 +174,10 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
                                                   pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", "text").join(repeated_windows(docs, size), "doc_id", "left")
+    docs = docs.select("doc_id", "text")
+    known = docs.where("doc_id IS NOT NULL").select("doc_id", F.sha1(F.col("text").cast("binary")).alias("digest"))
+    equal = known.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    copies = id_table(known.join(equal, "digest").where("doc_id > first").select("doc_id").distinct())
+    originals = docs.join(copies, "doc_id", "left_anti")
+    return (docs.join(copies.withColumn("copied", F.lit(True)), "doc_id", "left").join(repeated_windows(originals, size), "doc_id", "left")
             .mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, kept_text string"))

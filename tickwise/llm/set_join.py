@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
+from tickwise.llm.tables import id_table
 from tickwise.llm.words import find_words, mix, slices, whole_windows, window_codes
 from tickwise.session import materialize, work_path
 
@@ -159,7 +160,7 @@ def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
 
     spark = docs.sparkSession
     pairs = materialize(pairs, work_path(spark, "set_pairs"))
-    named = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), work_path(spark, "set_pair_ids"))
+    named = id_table(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     kind = docs.schema["doc_id"].dataType.simpleString()
     full = materialize(docs.join(named, "doc_id").select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, codes array<long>"), work_path(spark, "full_sets"))
     side = lambda name: full.select(F.col("doc_id").alias(name), F.col("codes").alias(f"{name}_codes"))
@@ -179,30 +180,29 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     docs = docs.select("doc_id", "text")
     spark = docs.sparkSession
     described = materialize(_describe(docs, size, percent), work_path(spark, "shingle_sets"))
-    classes = (described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "digest", "digest2")
-               .agg(F.min(F.struct("doc_id", "sketch", "keys")).alias("first")))
-    classes = materialize(classes.select("n_shingles", "digest", "digest2", "first.*"), work_path(spark, "set_classes"))
-    entries = classes.select(F.explode("keys").alias("key"), F.struct("doc_id", F.col("n_shingles").alias("n"), "sketch").alias("x"))
-
-    lists = entries.select("key", F.col("x.doc_id").alias("doc_id")).groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
-    shared = materialize(entries.join(lists.select("key", "hub"), "key"), work_path(spark, "shared_lists"))
-    hubs = classes.select(F.col("doc_id").alias("hub"), F.struct(F.col("n_shingles").alias("n"), "sketch").alias("h"))
-    first = (shared.select("x", "hub").where("x.doc_id != hub").dropDuplicates(["x", "hub"]).join(hubs, "hub")
-             .where(_near("x", "h", percent)).select(F.col("x.doc_id").alias("a"), F.col("hub").alias("b")))
+    sets = described.select("doc_id", "n_shingles", "digest", "digest2").where("n_shingles > 0 AND doc_id IS NOT NULL")
+    equal = sets.groupBy("n_shingles", "digest", "digest2").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    copies = id_table(sets.join(equal, ["n_shingles", "digest", "digest2"]).where("doc_id > first").select("doc_id", "first").distinct())
+    originals = described.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
+
+    entries = originals.select(F.explode("keys").alias("key"), "doc_id")
+    lists = entries.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("sets")).where("sets > 1").select("key", "hub")
+    shared = materialize(entries.join(id_table(lists), "key"), work_path(spark, "shared_lists"))
+    info = lambda name: originals.select(F.col("doc_id").alias(name), F.struct("doc_id", F.col("n_shingles").alias("n"), "sketch").alias(f"{name}_set"))
+    first = (shared.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+             .join(info("a"), "a").join(info("b"), "b").where(_near("a_set", "b_set", percent)).select("a", "b"))
     links = materialize(_verify(first, docs, size, percent), work_path(spark, "set_links"))
     found = connected_components(links)
 
-    placed = (shared.join(found, F.col("x.doc_id") == F.col("node"), "left")
-              .select("key", "x", F.coalesce("component", "x.doc_id").alias("component")))
+    placed = shared.join(found, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     open_lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    left = materialize(placed.join(open_lists, "key"), work_path(spark, "open_lists"))
-    other = left.select("key", F.col("x").alias("y"), F.col("component").alias("other"))
-    rest = (left.join(other, (left["key"] == other["key"]) & (F.col("component") < F.col("other")) & _near("x", "y", percent))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+    left = materialize(placed.join(open_lists, "key").withColumnRenamed("doc_id", "a").join(info("a"), "a"), work_path(spark, "open_lists"))
+    other = left.select("key", F.col("a_set").alias("b_set"), F.col("component").alias("other"))
+    rest = (left.join(other, (left["key"] == other["key"]) & (F.col("component") < F.col("other")) & _near("a_set", "b_set", percent))
+            .select("a", F.col("b_set.doc_id").alias("b")).distinct())
     more = _verify(rest, docs, size, percent)
     found = connected_components(links.union(more))
 
-    members = classes.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "n_shingles", "digest", "digest2", F.coalesce("component", "doc_id").alias("component"))
-    return (described.select("doc_id", "n_shingles", "digest", "digest2").join(members, ["n_shingles", "digest", "digest2"], "left")
-            .select("doc_id", "n_shingles", F.expr("if(doc_id IS NULL, NULL, coalesce(component, doc_id))").alias("component_id")))
+    return (described.select("doc_id", "n_shingles").join(copies, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
+            .join(found, F.col("first") == F.col("node"), "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
