@@ -18,6 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     stars = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    stars = materialize(stars, work_path(spark, "links"))
     seen = None
     while True:
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -81,21 +81,25 @@ def prefix_length(n: np.ndarray | int, percent: int, shared: int) -> np.ndarray
     return np.minimum(n, n - -(-n * percent // 100) + shared)
 
 
+def least_shared(n: np.ndarray | int) -> np.ndarray | int:
+    """How many first shingles linked sets must share when their lists are of single ones: more
+    for large sets, which often share a passage and little else."""
+    return 1 + n // 50
+
+
 def choose_boundary(sizes: dict[int, int], met: float, percent: int) -> int:
     """The largest size at which sets list pairs of shingles: where the rows of all lists, and the sets met in them by chance, are fewest."""
     n = np.array(sorted(s for s in sizes if s), dtype=np.int64)
     if not len(n):
         return 0
     sets, two = np.array([sizes[int(s)] for s in n]), prefix_length(n, percent, 2)
-    pairs, singles = sets * two * (two - 1) / 2, sets * prefix_length(n, percent, 1) * (1 + met)
+    pairs, singles = sets * two * (two - 1) / 2, sets * prefix_length(n, percent, least_shared(n)) * (1 + met)
     cost = np.append(0, np.cumsum(pairs)) + np.append(np.cumsum(singles[::-1])[::-1], 0)
     return int(np.append(0, n)[np.argmin(cost)])
 
 
-def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _describe(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, boundary: int) -> DataFrame:
     """Per document: set size, a digest of the set, its sketch, and the keys of the lists it stands in."""
-    frequent, sizes, met = shingle_statistics(docs, size)
-    boundary = choose_boundary(sizes, met, percent)
     known = np.sort(frequent)
     rank = np.argsort(frequent) + 1
 
@@ -120,7 +124,7 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
                 keys, owners = [], []
                 can_differ = 100 * n >= percent * (n + 1)
-                single = np.where(can_differ & (100 * n > percent * boundary), prefix_length(n, percent, 1), 0)
+                single = np.where(can_differ & (100 * n > percent * boundary), prefix_length(n, percent, least_shared(n)), 0)
                 owner = np.repeat(np.arange(rows), single)
                 keys.append(code[begin[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(single) - single, single)])
                 owners.append(owner)
@@ -142,6 +146,11 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, digest long, digest2 long, sketch array<long>, keys array<long>")
 
 
+def _enough(a: str, b: str, boundary: int) -> Column:
+    """Whether two sets stand in enough lists together (``shared``) to be linked."""
+    return F.expr(f"shared >= if(greatest({a}.n, {b}.n) <= {boundary}, 1, 1 + least({a}.n, {b}.n) div 50)")
+
+
 def _near(a: str, b: str, percent: int) -> Column:
     """Whether sizes and sketches leave it open that two sets are linked."""
     apart = " + ".join(f"bit_count({a}.sketch[{i}] ^ {b}.sketch[{i}])" for i in range(SKETCH))
@@ -179,7 +188,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     """
     docs = docs.select("doc_id", "text")
     spark = docs.sparkSession
-    described = materialize(_describe(docs, size, percent), work_path(spark, "shingle_sets"))
+    frequent, sizes, met = shingle_statistics(docs, size)
+    boundary = choose_boundary(sizes, met, percent)
+    described = materialize(_describe(docs, size, percent, frequent, boundary), work_path(spark, "shingle_sets"))
     sets = described.select("doc_id", "n_shingles", "digest", "digest2").where("n_shingles > 0 AND doc_id IS NOT NULL")
     equal = sets.groupBy("n_shingles", "digest", "digest2").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     copies = id_table(sets.join(equal, ["n_shingles", "digest", "digest2"]).where("doc_id > first").select("doc_id", "first").distinct())
@@ -189,8 +200,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     lists = entries.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("sets")).where("sets > 1").select("key", "hub")
     shared = materialize(entries.join(id_table(lists), "key"), work_path(spark, "shared_lists"))
     info = lambda name: originals.select(F.col("doc_id").alias(name), F.struct("doc_id", F.col("n_shingles").alias("n"), "sketch").alias(f"{name}_set"))
-    first = (shared.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-             .join(info("a"), "a").join(info("b"), "b").where(_near("a_set", "b_set", percent)).select("a", "b"))
+    first = (shared.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+             .groupBy("a", "b").agg(F.count("*").alias("shared")).join(info("a"), "a").join(info("b"), "b")
+             .where(_near("a_set", "b_set", percent) & _enough("a_set", "b_set", boundary)).select("a", "b"))
     links = materialize(_verify(first, docs, size, percent), work_path(spark, "set_links"))
     found = connected_components(links)
 
@@ -199,7 +211,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     left = materialize(placed.join(open_lists, "key").withColumnRenamed("doc_id", "a").join(info("a"), "a"), work_path(spark, "open_lists"))
     other = left.select("key", F.col("a_set").alias("b_set"), F.col("component").alias("other"))
     rest = (left.join(other, (left["key"] == other["key"]) & (F.col("component") < F.col("other")) & _near("a_set", "b_set", percent))
-            .select("a", F.col("b_set.doc_id").alias("b")).distinct())
+            .groupBy("a", F.col("b_set.doc_id").alias("b"), F.struct("a_set.n").alias("x"), F.struct("b_set.n").alias("y"))
+            .agg(F.count("*").alias("shared")).where(_enough("x", "y", boundary)).select("a", "b"))
     more = _verify(rest, docs, size, percent)
     found = connected_components(links.union(more))
 
