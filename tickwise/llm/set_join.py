@@ -198,7 +198,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
     entries = originals.select(F.explode("keys").alias("key"), "doc_id")
     lists = entries.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("sets")).where("sets > 1").select("key", "hub")
-    shared = materialize(entries.join(id_table(lists), "key"), work_path(spark, "shared_lists"))
+    shared = materialize(entries.join(lists, "key"), work_path(spark, "shared_lists"))
     info = lambda name: originals.select(F.col("doc_id").alias(name), F.struct("doc_id", F.col("n_shingles").alias("n"), "sketch").alias(f"{name}_set"))
     first = (shared.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
              .groupBy("a", "b").agg(F.count("*").alias("shared")).join(info("a"), "a").join(info("b"), "b")
