@@ -114,6 +114,8 @@ def bounded_values(c, h, lo, v, t, families, periods=PERIODS) -> dict[str, np.nd
             ft = frames(tp, n)
             mean = _nan_reduce(np.nanmean, ft)
             mad = _nan_reduce(np.nanmean, np.abs(ft - mean[:, None]))
+            # Rounding of the mean leaves a tiny deviation in a frame of equal prices.
+            mad = np.where(_nan_reduce(np.nanmax, ft) == _nan_reduce(np.nanmin, ft), 0.0, mad)
             out[f"cci_{n}"] = safe_div(tp - mean, 0.015 * mad)
         if "dpo" in fam:
             q = n // 2 + 1

@@ -164,8 +164,9 @@ def fit_zscore(rows: DataFrame, columns=SCALED, key: str = "symbol") -> DataFram
 
 
 def apply_zscore(rows: DataFrame, stats: DataFrame, columns=SCALED, key: str = "symbol", suffix: str = "_s"):
-    """(x - mean) / sd with the population sd, divisor 1 where sd = 0."""
-    j = rows.join(stats, key)
+    """(x - mean) / sd with the population sd, divisor 1 where sd = 0. Rows whose key has no
+    statistics keep their place with NULL values."""
+    j = rows.join(stats, key, "left")
     out = []
     for c in columns:
         sd = F.col(f"{c}_sd")

@@ -35,11 +35,13 @@ def extrema_label_expr(window: int = 11, close: str = "close"):
 def crossover_label_expr(short: int = 30, long: int = 90, close: str = "close"):
     """Crossings of the short and long partial moving means: BUY (1) when the difference
     turns from >= 0 to < 0 (the downward crossing), SELL (0) when it turns from <= 0 to
-    > 0, else HOLD, including the first row."""
+    > 0, else HOLD, including the first row. Equal closes have a difference of exactly 0,
+    whatever their means are rounded to."""
     w = block_window()
     c = F.col(close)
-    x = F.avg(c).over(w.rowsBetween(-(short - 1), 0)) - F.avg(c).over(w.rowsBetween(-(long - 1), 0))
-    return x
+    short_frame, long_frame = w.rowsBetween(-(short - 1), 0), w.rowsBetween(-(long - 1), 0)
+    flat = F.min(c).over(long_frame) == F.max(c).over(long_frame)
+    return F.when(flat, F.lit(0.0)).otherwise(F.avg(c).over(short_frame) - F.avg(c).over(long_frame))
 
 
 def label_extrema(series: DataFrame, window: int = 11, block_rows: int = DEFAULT_BLOCK_ROWS,

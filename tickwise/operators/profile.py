@@ -43,7 +43,7 @@ def approx_profile(bars: DataFrame, accuracy: int = 10000) -> DataFrame:
     v = F.col("volume")
     qs = F.array(F.lit(0.01), F.lit(0.5), F.lit(0.99))
     return bars.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(c, 0.05).alias("distinct_close"),
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(c, 0.01).alias("distinct_close"),
         F.percentile_approx(c, qs, accuracy).alias("close_q"),
         F.percentile_approx(v, qs, accuracy).cast("array<bigint>").alias("volume_q"))
 

@@ -16,7 +16,7 @@ from tickwise.operators import bank as bank_ops
 from tickwise.operators import dataset as ds
 from tickwise.operators import labels as lab
 from tickwise.operators.blocks import number_rows
-from tickwise.session import materialize, read_table, shared_dir, work_path
+from tickwise.session import materialize, read_table, work_path
 from tickwise.sources.bars import current_bars, series
 
 
@@ -48,7 +48,14 @@ kst = _family("kst")
 bollinger_mid = _family("bb")
 rsv = _family("rsv")
 eom = _family("eom")
-volume_delta = _family("volume_delta")
+
+
+def volume_delta(spark: SparkSession, root: str) -> DataFrame:
+    """Change in volume from the previous kept bar of the same symbol, as a whole number."""
+    changes = _family("volume_delta")(spark, root)
+    return changes.withColumn("volume_delta", F.nanvl("volume_delta", F.lit(None).cast("double")).cast("bigint"))
+
+
 ibr = _family("ibr")
 ema = _family("ema")
 macd = _family("macd")
@@ -84,9 +91,8 @@ def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
     for c in ("open", "high", "low", "close", "adjusted_close", "volume", "dividend_amount", "split_coefficient"):
         complete = complete & (present(c) if c != "volume" else F.col(c).isNotNull())
     flagged = cur.withColumn("_complete", complete)
-    if shared_dir(spark):
-        flagged.filter("_complete").drop("_complete").write.mode("overwrite").parquet(
-            work_path(spark, "complete_bars"))
+    flagged.filter("_complete").drop("_complete").write.mode("overwrite").parquet(
+        work_path(spark, "complete_bars"))
     return flagged.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.sum(F.col("_complete").cast("long")).alias("rows_kept"),
@@ -98,8 +104,8 @@ def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     window group limit, so each task keeps at most five rows per symbol before the shuffle."""
     cur = current_bars(read_table(spark, root, "bars"))
     w = Window.partitionBy("symbol").orderBy("ts")
-    ranked = cur.withColumn("t", (F.row_number().over(w) - 1).cast("bigint")).filter(F.col("t") < 5)
-    return ranked.select("symbol", "ts", "t", "open", "high", "low", "close", "volume")
+    ranked = cur.withColumn("place", F.row_number().over(w)).filter(F.col("place") <= 5)
+    return ranked.select("symbol", "ts", (F.col("place") - 1).cast("bigint").alias("t"), "open", "high", "low", "close", "volume")
 
 
 def label_extrema(spark: SparkSession, root: str) -> DataFrame:
@@ -187,8 +193,7 @@ def transform_splits(spark: SparkSession, root: str) -> DataFrame:
     outputs suffixed ``_xf``; the fitted statistics are saved as a table."""
     rows = _labelled_splits(spark, root)
     stats = ds.fit_zscore(rows.filter(F.col("split") == "train"))
-    if shared_dir(spark):
-        stats = materialize(stats, work_path(spark, "transform_statistics"))
+    stats = materialize(stats, work_path(spark, "transform_statistics"))
     j, cols = ds.apply_zscore(rows, stats, suffix="_xf")
     return j.select("symbol", "ts", "split", *cols, F.col("labels").alias("labels_xf"))
 
@@ -211,11 +216,9 @@ def mutual_info_scores(spark: SparkSession, root: str) -> DataFrame:
 def select_features(spark: SparkSession, root: str) -> DataFrame:
     """225 features among the best by both scores; the manifest is written as a table."""
     tr = train_rows(spark, root)
-    if shared_dir(spark):
-        tr = materialize(tr, work_path(spark, "train_rows"))
+    tr = materialize(tr, work_path(spark, "train_rows"))
     chosen = ds.select_features(ds.anova_scores(tr), ds.mutual_info_scores(tr))
-    if shared_dir(spark):
-        chosen = materialize(chosen, work_path(spark, "feature_manifest"))
+    chosen = materialize(chosen, work_path(spark, "feature_manifest"))
     return chosen
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +14,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
-def shared_dir(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir`` or the context's checkpoint
-    folder, or None when the session names neither."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or None
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder); jobs
-    that write intermediate tables refuse to run without one, because a machine-local
-    folder is not visible to other executors.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Without
+    one, a local session gets a temporary folder, and jobs that write tables refuse to run on a
+    cluster, because a machine-local folder is not visible to other executors.
     """
-    value = shared_dir(spark)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not value and sc.master.split("[")[0] == "local":
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-"))
+        value = sc.getCheckpointDir()
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return value
