@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import leaks, mixing, quality_classifier, quality_rules, repeats, set_join, token_counts, token_files, url_rules, warc
+from tickwise.llm import leaks, mixing, quality_classifier, quality_rules, repeats, secret_scan, set_join, token_counts, token_files, url_rules, warc, whitening
 from tickwise.llm.tokens import tokenizer_file
 from tickwise.session import materialize, read_table, work_path
 
@@ -69,3 +69,17 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that repeat 13 or more words of an earlier one, and a digest of the rest."""
     kept = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading principal components of every embedding, each with variance one."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the base kinds, a digest of their places, and the places of all kinds."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"), work_path(spark, "secret_ledger"))
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    counts = [F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    base = F.filter("spans", lambda s: s.kind.isin(kinds))
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed(base), 256).alias("base_sha256"), secret_scan.listed(F.col("spans")).alias("spans"))
