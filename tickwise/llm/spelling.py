@@ -17,6 +17,8 @@ from tickwise.session import materialize, work_path
 END = "$"
 #: Beginnings of longer words are kept as digests, so that a rotation's key stays short.
 LONG_WORD = 63
+#: Rotations are many times their words, so few words make a task.
+WORDS_A_TASK = 25_000
 #: What a rotation says of its word: nothing is left out; a letter is; a letter is that differs from the one before it.
 WHOLE, CUT, FIRST_CUT = 0, 1, 2
 
@@ -85,7 +87,8 @@ def group_variants(words: DataFrame, times: int = 10) -> DataFrame:
     empty table gives an empty one. The work for one word grows with the square of its length.
     """
     spark = words.sparkSession
-    words = words.select("word", "n")
+    words = materialize(words.select("word", "n"), work_path(spark, "word_counts"))
+    words = words.repartition(1 + words.count() // WORDS_A_TASK, "word")
     near = words.join(near_words(words), "word", "left")
     known = F.col("best.n") >= times * F.col("n")
     forms = materialize(near.select("word", F.when(known, F.col("best.word")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
