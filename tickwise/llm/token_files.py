@@ -17,25 +17,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.rans import decode_shard, encode_shard
-from tickwise.llm.tokens import encoder
+from tickwise.llm.tokens import Encoder, encoder
 from tickwise.llm.words import slices
 
 #: A shard is closed once it has so many ids, which bounds a task's memory.
 SHARD_IDS = 8 << 20
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) -> None:
+def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2, keep_words: bool = True) -> None:
     """Write the ids of every text of ``docs``, each closed by ``end_id``, to the folder ``path``.
 
     Documents are dealt over the tasks by ranges of ``doc_id``, null first, and rows that share
     an id stand together. A null or empty text is the end id alone. Other columns are ignored.
+
+    With ``keep_words``, workers hold up to some hundred MB of words and their ids for their next
+    task, which saves time; without, a worker is left as small as it was.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = (f"part int, shard int, doc_ids array<{kind}>, lengths array<long>, frequencies binary, "
                "checkpoints array<struct<begin: long, ids: long, crc32: long>>, payload binary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, part, shard = encoder(tokenizer), TaskContext.get().partitionId(), 0
+        texts, part, shard = (encoder if keep_words else Encoder)(tokenizer), TaskContext.get().partitionId(), 0
         end = end_id.to_bytes(4, "little")
         doc_ids, lengths, pieces = [], [], []
 
