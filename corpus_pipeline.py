@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write the token ids of all that is left to files, and list each document's place in them."""
     path = work_path(spark, "corpus_tokens")
-    token_files.write_token_files(docs, tokenizer_file("word_bpe_49k.json"), path)
+    token_files.write_token_files(docs, tokenizer_file("word_bpe_49k.json"), path, keep_words=False)
     return token_files.read_token_files(spark, path)
 
 
