@@ -68,6 +68,14 @@ def labelled_splits(bank: DataFrame, settings: DataFrame | None, raw: Iterable[s
     return rows.join(splits, ["symbol", "ts"]).select(*rows.columns, "labels", "split")
 
 
+def dropped_rows(bank: DataFrame, labelled: DataFrame, raw: Iterable[str] = BANK_RAW) -> DataFrame:
+    """Per symbol: bank ``rows``, those dropped as ``incomplete``, and those dropped as ``unlabelled``."""
+    complete = complete_rows(bank, raw).groupBy("symbol").agg(F.count("*").alias("complete"))
+    kept = labelled.groupBy("symbol").agg(F.count("*").alias("kept"))
+    counts = bank.groupBy("symbol").agg(F.count("*").alias("rows")).join(complete, "symbol", "left").join(kept, "symbol", "left").na.fill(0)
+    return counts.select("symbol", "rows", (F.col("rows") - F.col("complete")).alias("incomplete"), (F.col("complete") - F.col("kept")).alias("unlabelled"))
+
+
 def with_positions(df: DataFrame, key: str = "symbol") -> DataFrame:
     """Add ``p`` (0-based position by ts within the symbol) and ``n_rows`` (rows of the
     symbol), both computed without a task per symbol."""

@@ -18,6 +18,7 @@ from tickwise.operators import labels as lab
 from tickwise.operators.blocks import number_rows
 from tickwise.session import materialize, read_table, work_path
 from tickwise.sources.bars import current_bars, series
+from tickwise.sources.stored import source_version, staged
 
 
 def bars_series(spark: SparkSession, root: str) -> DataFrame:
@@ -67,14 +68,8 @@ kdj_k = _family("kdjk")
 
 
 def indicator_bank(spark: SparkSession, root: str) -> DataFrame:
-    """The wide feature table: raw columns and 18 arrays of 21 periods per bar."""
-    return bank_ops.indicator_bank(bars_series(spark, root))
-
-
-def stored_bank(spark: SparkSession, root: str) -> DataFrame:
-    """The bank, written once to the shared work folder and read back, so that selection,
-    labelling and profiling read a materialised table."""
-    return materialize(indicator_bank(spark, root), work_path(spark, "indicator_bank"))
+    """The wide feature table: raw columns and 18 arrays of 21 periods per bar. It is stored, and computed again only when the bars change."""
+    return staged(spark, "indicator_bank", source_version(spark, root, "bars"), lambda: bank_ops.indicator_bank(bars_series(spark, root)))
 
 
 def order_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -147,21 +142,23 @@ def settings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "symbol_settings")
 
 
-def labelled_dataset(spark: SparkSession, root: str, bank: DataFrame | None = None) -> DataFrame:
-    """Complete bank rows labelled by each symbol's strategy; unlabelled rows dropped."""
-    bank = indicator_bank(spark, root) if bank is None else bank
-    return ds.labelled_dataset(bank, settings(spark, root))
+def labelled_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Complete bank rows with their label and ``split``, stored in folders by split. How many rows of each symbol were
+    left out for want of a value or of a label is stored beside them."""
+    version = source_version(spark, root, "bars", "symbol_settings")
+    rows = staged(spark, "labelled_splits", version, lambda: ds.labelled_splits(indicator_bank(spark, root), settings(spark, root)), ["split"])
+    staged(spark, "dropped_rows", version, lambda: ds.dropped_rows(indicator_bank(spark, root), rows))
+    return rows
 
 
-def _labelled_splits(spark: SparkSession, root: str) -> DataFrame:
-    return ds.labelled_splits(indicator_bank(spark, root), settings(spark, root))
+def labelled_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Complete bank rows labelled by each symbol's strategy; unlabelled rows dropped."""
+    return labelled_splits(spark, root).drop("split")
 
 
 def split_chronological(spark: SparkSession, root: str) -> DataFrame:
-    """train / validation / test by time within each symbol at 80% and 90%. Only
-    ``symbol, ts`` of the labelled rows are needed, so no wide bank row is shuffled."""
-    labels = ds.bar_labels(ds.complete_rows(indicator_bank(spark, root)), settings(spark, root))
-    return ds.split_chronological(labels).select("symbol", "ts", "split")
+    """train / validation / test by time within each symbol at 80% and 90%."""
+    return labelled_splits(spark, root).select("symbol", "ts", "split")
 
 
 def split_stratified(spark: SparkSession, root: str) -> DataFrame:
@@ -191,7 +188,7 @@ def zscore_scale(spark: SparkSession, root: str) -> DataFrame:
 def transform_splits(spark: SparkSession, root: str) -> DataFrame:
     """Standardisation fitted on each symbol's train split only, applied to every split,
     outputs suffixed ``_xf``; the fitted statistics are saved as a table."""
-    rows = _labelled_splits(spark, root)
+    rows = labelled_splits(spark, root)
     stats = ds.fit_zscore(rows.filter(F.col("split") == "train"))
     stats = materialize(stats, work_path(spark, "transform_statistics"))
     j, cols = ds.apply_zscore(rows, stats, suffix="_xf")
@@ -199,7 +196,7 @@ def transform_splits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_rows(spark: SparkSession, root: str) -> DataFrame:
-    rows = _labelled_splits(spark, root)
+    rows = labelled_splits(spark, root)
     return rows.filter(F.col("split") == "train")
 
 
@@ -214,12 +211,12 @@ def mutual_info_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_features(spark: SparkSession, root: str) -> DataFrame:
-    """225 features among the best by both scores; the manifest is written as a table."""
-    tr = train_rows(spark, root)
-    tr = materialize(tr, work_path(spark, "train_rows"))
-    chosen = ds.select_features(ds.anova_scores(tr), ds.mutual_info_scores(tr))
-    chosen = materialize(chosen, work_path(spark, "feature_manifest"))
-    return chosen
+    """225 features among the best by both scores, in bank order; the manifest is stored."""
+    def choose() -> DataFrame:
+        rows = train_rows(spark, root)
+        return ds.select_features(ds.anova_scores(rows), ds.mutual_info_scores(rows))
+
+    return staged(spark, "feature_manifest", source_version(spark, root, "bars", "symbol_settings"), choose).orderBy("position")
 
 
 def label_latest_rows(snapshot: DataFrame, settings_df: DataFrame) -> DataFrame:

@@ -83,9 +83,7 @@ def publish_blessed(spark: SparkSession, root: str) -> DataFrame:
         "model_id", "symbol", "ts", argmax_first("probs").alias("prediction"), "scored_at")
     base = work_path(spark, "published")
     out.write.mode("overwrite").parquet(f"{base}/rows")
-    pushes = gate.select("model_id", F.lit("OUTPUT").alias("event_type"),
-                         F.current_timestamp().alias("event_time"))
-    pushes.write.mode("overwrite").parquet(f"{base}/push_events")
+    lin.push_events(gate, read_table(spark, root, "lineage_events")).write.mode("overwrite").parquet(f"{base}/push_events")
     out = spark.read.parquet(f"{base}/rows")
     return out
 
