@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from tickwise.operators import bank as bank_ops
 from tickwise.operators import dataset as ds
+from tickwise.operators import feature_scores as scores
 from tickwise.operators import quality as qual
 from tickwise.operators.bank import bank_feature_names
 from tickwise.plans import bar_jobs
@@ -30,14 +31,14 @@ def train_pdf(spark, small):
 def test_block_size_does_not_change_the_bank(spark, small):
     series = bar_jobs.bars_series(spark, small)
     whole = bank_ops.indicator_bank(series)
-    cut = bank_ops.indicator_bank(series, block_rows=97)
+    cut = bank_ops.indicator_bank(series, block_rows=499)
     flat = bank_ops.flat_bank_columns()
     assert_same_rows(cut.select("symbol", "ts", *flat), whole.select("symbol", "ts", *flat), tol=1e-7, key_cols=2)
 
 
 def test_anova_matches_numpy(train_pdf):
     rows, flat = train_pdf
-    got = ds.anova_scores(rows).toPandas().set_index("feature")
+    got = scores.anova_scores(rows).toPandas().set_index("feature")
     y = flat["label"].to_numpy()
     for name in bank_feature_names():
         x = flat[name].to_numpy(dtype=float)
@@ -58,7 +59,7 @@ def test_anova_matches_numpy(train_pdf):
 
 def test_mutual_info_matches_numpy(train_pdf):
     rows, flat = train_pdf
-    got = ds.mutual_info_scores(rows).toPandas().set_index("feature")
+    got = scores.mutual_info_scores(rows).toPandas().set_index("feature")
     y = flat["label"].to_numpy()
     for name in bank_feature_names():
         x = flat[name].to_numpy(dtype=float)

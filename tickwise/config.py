@@ -35,8 +35,3 @@ DEFAULT_BLOCK_ROWS = 1 << 16
 
 # Warm-up rows that bounded indicators need before a row (KST reaches 44 rows back).
 BOUNDED_LOOKBACK = 45
-
-# Warm-up rows for the exponential smoothers. The slowest decay in the bank is 13/14
-# (true range mean); 13/14 ** 12000 is below the smallest positive double, so seeding a
-# recursion this many rows early leaves no trace of the seed in any double result.
-RECURSIVE_LOOKBACK = 12000

@@ -1,14 +1,7 @@
 """The indicator bank: any set of indicator families over a clean bar series.
 
-``indicator_frame`` numbers the series, cuts it into blocks with the warm-up each family
-needs, computes the families in one ``applyInPandas`` pass per (symbol, block), keeps each
-block's own rows, and completes the last-defined-value fills across blocks.
-
-Bounded families can instead run as JVM window expressions (``engine="jvm"``) over the
-same blocks. Measured on this project's bars, the JVM form is several times slower for
-wide outputs (Spark re-aggregates every sliding frame per row, and the lag-based form
-exceeds generated-code size limits), so the per-block pass is the default; the JVM form
-is kept as an independent implementation that the tests compare against.
+``indicator_frame`` numbers the series, cuts it into blocks with the rows each family looks back at, computes the
+families in one pandas pass per (symbol, block), and completes the last-defined-value fills across blocks.
 """
 
 from __future__ import annotations
@@ -18,65 +11,37 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.config import (BANK_FAMILIES, BANK_RAW, BOUNDED_LOOKBACK, DEFAULT_BLOCK_ROWS, PERIODS,
-                             RECURSIVE_LOOKBACK)
-from tickwise.operators.blocks import HOME, fill_forward, number_rows, with_blocks
-from tickwise.operators.indicators import BOUNDED_FAMILIES, FILL_DEFAULTS, bounded_indicators, output_columns
+from tickwise.config import BANK_FAMILIES, BANK_RAW, BOUNDED_LOOKBACK, DEFAULT_BLOCK_ROWS, PERIODS
+from tickwise.operators.blocks import number_rows, with_blocks
+from tickwise.operators.indicators import BOUNDED_FAMILIES, FILL_DEFAULTS, output_columns
 from tickwise.operators.smoothing import RECURSIVE_FAMILIES, block_indicators, carry_fill
+from tickwise.session import materialize, work_path
 
 
-def stabilise(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the shared checkpoint folder when one is configured, so that
-    a frame read twice (a self-join with its own summary) is computed once."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
-def indicator_frame(
-    series: DataFrame,
-    families: Iterable[str],
-    periods: Iterable[int] = PERIODS,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    engine: str = "block",
-) -> DataFrame:
-    """Indicator columns for every row of ``series`` (current, kept bars).
-
-    Recursive families always run in the per-block pandas pass. Bounded families run as
-    JVM window expressions (``engine="jvm"``) or in that same pass (``engine="block"``,
-    used for the full bank). Output: the series columns plus ``t``, ``blk`` and one column
-    per family output."""
-    families = list(dict.fromkeys(families))
-    periods = tuple(periods)
+def indicator_frame(series: DataFrame, families: Iterable[str], periods: Iterable[int] = PERIODS, block_rows: int = DEFAULT_BLOCK_ROWS,
+                    keep: Iterable[str] = ()) -> DataFrame:
+    """``symbol, ts``, the columns ``keep`` and one column per output of ``families`` for every row of ``series`` (current, kept bars).
+
+    The numbered series is written first, with the columns that are needed and no others. Its length then says how many
+    tasks to use, and whether any symbol has several blocks, whose states and fills must be carried on."""
+    families, periods = list(dict.fromkeys(families)), tuple(periods)
     unknown = set(families) - set(BOUNDED_FAMILIES) - set(RECURSIVE_FAMILIES)
     if unknown:
         raise ValueError(f"unknown indicator families: {sorted(unknown)}")
-    recursive = [f for f in families if f in RECURSIVE_FAMILIES]
-    bounded = [f for f in families if f in BOUNDED_FAMILIES]
-    in_block = recursive + (bounded if engine == "block" else [])
-    in_jvm = [] if engine == "block" else bounded
-    lookback = RECURSIVE_LOOKBACK if recursive else BOUNDED_LOOKBACK
-    rows = with_blocks(number_rows(series), lookback, 0, block_rows)
+    columns = list(dict.fromkeys(["symbol", "ts", "close", "high", "low", "volume", *keep]))
+    numbered = materialize(number_rows(series.select(*columns, *[c for c in ["_bucket"] if c in series.columns])), work_path(series.sparkSession, "numbered_series"))
+    rows, last = numbered.agg(F.count("*"), F.coalesce(F.max("t"), F.lit(0))).first()
+    several = last >= block_rows
     fills = {c: FILL_DEFAULTS[f] for f in families if f in FILL_DEFAULTS for c in output_columns(f, periods)}
-    if not in_jvm:
-        out = block_indicators(rows, in_block, periods, block_rows, fills=fills)
-        return carry_fill(stabilise(out), fills) if fills else out
-    if in_block:
-        rows = block_indicators(rows, in_block, periods, block_rows, keep_lookback=BOUNDED_LOOKBACK)
-    rows = bounded_indicators(rows, in_jvm, periods)
-    out = rows.filter(F.col(HOME)).drop(HOME)
-    if fills:
-        out = fill_forward(stabilise(out), fills)
-    return out
-
-
-def family_query(series: DataFrame, family: str, periods: Iterable[int] = PERIODS,
-                 block_rows: int = DEFAULT_BLOCK_ROWS, engine: str = "block") -> DataFrame:
+    out = block_indicators(with_blocks(numbered, BOUNDED_LOOKBACK, 0, block_rows), families, periods, block_rows, fills, several, rows)
+    if several and fills:
+        out = carry_fill(materialize(out, work_path(series.sparkSession, "block_indicators")), fills)
+    return out.select("symbol", "ts", *keep, *[c for f in families for c in output_columns(f, periods)])
+
+
+def family_query(series: DataFrame, family: str, periods: Iterable[int] = PERIODS, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """One family alone: ``symbol, ts`` and its columns."""
-    periods = tuple(periods)
-    frame = indicator_frame(series, [family], periods, block_rows, engine)
-    return frame.select("symbol", "ts", *output_columns(family, periods))
+    return indicator_frame(series, [family], periods, block_rows)
 
 
 def indicator_bank(series: DataFrame, periods: Iterable[int] = PERIODS,
@@ -84,7 +49,7 @@ def indicator_bank(series: DataFrame, periods: Iterable[int] = PERIODS,
     """The wide feature table: raw columns then one array of ``len(periods)`` values per
     bank family, element i being the family's column for period ``periods[i]``."""
     periods = tuple(periods)
-    frame = indicator_frame(series, BANK_FAMILIES, periods, block_rows, engine="block")
+    frame = indicator_frame(series, BANK_FAMILIES, periods, block_rows, BANK_RAW)
     arrays = [F.array(*[F.col(c) for c in output_columns(f, periods)]).alias(f) for f in BANK_FAMILIES]
     return frame.select("symbol", "ts", *BANK_RAW, *arrays)
 

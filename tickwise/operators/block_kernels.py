@@ -2,15 +2,11 @@
 
 The bank needs all eighteen families at 21 periods (about 380 columns) for every bar.
 As JVM windows that is several hundred sliding frames, each re-aggregated per row, or a
-projection too large for generated code; the bank therefore computes its bounded
-families here, inside the same per-block ``applyInPandas`` pass that the recursive
-families require anyway, using numpy over sliding views of each column. The single-family
-queries keep the JVM window form (``operators.indicators``), and the tests hold both to
-the same numbers.
-
-Conventions match ``operators.indicators``: ``t`` is the position in the symbol, frames
-``[t-n+1, t]`` are partial at the start of a series, NaN stands for NULL, and fill-type
-families leave NaN where undefined for ``operators.blocks.fill_forward``.
+projection too large for generated code; they are therefore computed here, inside the same per-block pandas
+pass that the recursive families require anyway, using numpy over sliding views of each column.
+
+``t`` is the position in the symbol, frames ``[t-n+1, t]`` are partial at the start of a series, NaN stands for NULL, and
+fill-type families leave NaN where undefined for the last defined value to be carried on.
 """
 
 from __future__ import annotations

@@ -1,5 +1,5 @@
 """From the indicator bank to a training set: completeness, labels, splits, scaling,
-class weights, feature scores and selection, and image-shaped rows."""
+class weights, feature selection, and image-shaped rows."""
 
 from __future__ import annotations
 
@@ -183,82 +183,6 @@ def apply_zscore(rows: DataFrame, stats: DataFrame, columns=SCALED, key: str = "
     return j, out
 
 
-def long_features(rows: DataFrame, periods: Iterable[int] = PERIODS, label: str = "labels") -> DataFrame:
-    """One row per (row, feature): ``pos`` (index into ``bank_feature_names``), ``value``,
-    ``label``. The raw columns and the family arrays are concatenated and exploded inside
-    each task; aggregations over the result combine map-side, so only (feature, class)
-    partials shuffle."""
-    n = len(tuple(periods))
-    raw = F.array(*[F.col(c).cast("double") for c in BANK_RAW])
-    fams = [F.slice(F.col(f), 1, n) for f in BANK_FAMILIES]
-    values = F.concat(raw, *fams)
-    return rows.select(F.col(label).alias("label"), F.posexplode(values).alias("pos", "value"))
-
-
-def _rank_key(score: str):
-    """The score rounded to nine decimals of its logarithm (relative precision 1e-9), so
-    that features equal in exact arithmetic (one an affine copy of another) tie and are
-    ordered by name, whatever order their sums were added in."""
-    x = F.col(score)
-    return F.when(x > 0, F.round(F.log(x), 9)).when(x == 0, F.lit(float("-inf")))
-
-
-def _feature_name(periods: Iterable[int]):
-    names = F.array(*[F.lit(x) for x in bank_feature_names(periods)])
-    return F.element_at(names, F.col("pos") + 1)
-
-
-def anova_scores(train_rows: DataFrame, periods: Iterable[int] = PERIODS) -> DataFrame:
-    """One-way ANOVA F of every bank feature against the label.
-
-    NULL where fewer than two classes, no more rows than classes, or no within-class
-    spread; ranked 1 = largest, NULL last, ties by feature name."""
-    long = long_features(train_rows, periods)
-    per_class = long.groupBy("pos", "label").agg(F.count("value").alias("n"), F.avg("value").alias("m"),
-                                                 F.var_pop("value").alias("v"))
-    w = Window.partitionBy("pos")
-    tot_n = F.sum("n").over(w)
-    grand = F.sum(F.col("n") * F.col("m")).over(w) / tot_n
-    stats = per_class.select("pos", "n", "m", "v", tot_n.alias("n_all"), grand.alias("m_all"),
-                             F.count(F.lit(1)).over(w).alias("k_all"))
-    agg = stats.groupBy("pos").agg(
-        F.first("n_all").alias("n_all"), F.first("k_all").alias("k_all"),
-        F.sum(F.col("n") * (F.col("m") - F.col("m_all")) ** 2).alias("ssb"),
-        F.sum(F.col("n") * F.col("v")).alias("ssw"))
-    k, n = F.col("k_all"), F.col("n_all")
-    ok = (k >= 2) & (n > k) & (F.col("ssw") > 0)
-    f = F.when(ok, (F.col("ssb") / (k - 1)) / (F.col("ssw") / (n - k)))
-    scored = agg.select(_feature_name(periods).alias("feature"), f.alias("f_score"))
-    rank = F.row_number().over(Window.orderBy(_rank_key("f_score").desc_nulls_last(), "feature"))
-    return scored.select("feature", "f_score", rank.cast("int").alias("rank"))
-
-
-def mutual_info_scores(train_rows: DataFrame, periods: Iterable[int] = PERIODS, bins: int = 20) -> DataFrame:
-    """Mutual information (nats) of every bank feature with the label, over 20 equal-width
-    bins between the feature's min and max (all in bin 0 when they are equal).
-
-    The per-feature ranges are one row per feature, a size fixed by the bank layout, so
-    they are broadcast into the binning pass and the long rows never shuffle; only
-    (feature, bin, class) counts do."""
-    long = long_features(train_rows, periods)
-    rng = long.groupBy("pos").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    j = long.join(F.broadcast(rng), "pos")
-    width = F.col("hi") - F.col("lo")
-    b = F.when(width == 0, F.lit(0)).otherwise(
-        F.least(F.floor(F.lit(float(bins)) * (F.col("value") - F.col("lo")) / width), F.lit(bins - 1)))
-    cells = j.groupBy("pos", b.alias("bin"), "label").agg(F.count(F.lit(1)).alias("c"))
-    wf = Window.partitionBy("pos")
-    wb = Window.partitionBy("pos", "bin")
-    wl = Window.partitionBy("pos", "label")
-    n = F.sum("c").over(wf)
-    probs = cells.select("pos", (F.col("c") / n).alias("p"), (F.sum("c").over(wb) / n).alias("pb"),
-                         (F.sum("c").over(wl) / n).alias("pl"))
-    mi = probs.groupBy("pos").agg(F.sum(F.col("p") * F.log(F.col("p") / (F.col("pb") * F.col("pl")))).alias("mi"))
-    scored = mi.select(_feature_name(periods).alias("feature"), "mi")
-    rank = F.row_number().over(Window.orderBy(_rank_key("mi").desc_nulls_last(), "feature"))
-    return scored.select("feature", "mi", rank.cast("int").alias("rank"))
-
-
 class TooFewFeatures(RuntimeError):
     pass
 
@@ -296,4 +220,4 @@ def image_rows(bank: DataFrame, side: int = 15, periods: Iterable[int] = PERIODS
 
 
 __all__ = ["labelled_dataset", "split_chronological", "split_stratified", "sample_weights",
-           "anova_scores", "mutual_info_scores", "select_features", "image_rows", "all_finite"]
+           "select_features", "image_rows", "all_finite"]

@@ -1,19 +1,4 @@
-"""Bounded technical indicators as JVM window expressions.
-
-Every family here reads a bounded number of earlier rows, so it is a set of window
-expressions over ``block_window()`` (one block of one symbol, ordered by ``t``). Input
-rows carry ``t`` (position in the symbol), ``blk`` and ``_home`` from
-``operators.blocks.with_blocks`` with at least ``BOUNDED_LOOKBACK`` warm-up rows.
-
-The expressions are built in three projections: row terms and lags, frame aggregates,
-then the final arithmetic. All three share one partitioning and ordering, so Spark plans
-a single exchange and sort for the whole bank.
-
-Notation: n is the period; frames ``rowsBetween(-(n-1), 0)`` are "partial" near the start
-of a series (they hold the rows available). Divisions go through ``try_divide`` with a
-zero divisor mapped to NULL; families that "fill" leave NULL there and
-``operators.blocks.fill_forward`` later supplies the symbol's last defined value.
-"""
+"""Names, output columns and fixed weights of the indicator families."""
 
 from __future__ import annotations
 
@@ -21,12 +6,7 @@ import math
 from collections.abc import Iterable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
 from tickwise.config import PERIODS
-from tickwise.functions.columns import div
-from tickwise.operators.blocks import block_window
 
 BOUNDED_FAMILIES = ("rsi", "wr", "mfi", "roc", "cmf", "cmo", "sma", "wma", "hma", "cci", "dpo", "kst",
                     "bb", "rsv", "eom", "volume_delta", "ibr")
@@ -75,256 +55,3 @@ def hull_weights(n: int) -> list[float]:
         for k, wi in enumerate(inner):
             out[j + k] += ws * wi
     return [float(x) for x in out]
-
-
-def _lag_depth(families: set[str], periods: tuple[int, ...]) -> dict[str, int]:
-    """How many rows back each base column is read by the requested families."""
-    pmax = max(periods)
-    close = 1
-    hl = 0
-    vol = 0
-    if fam_any(families, "rsi", "cmo"):
-        close = max(close, pmax + 1)
-    if "roc" in families:
-        close = max(close, pmax)
-    if fam_any(families, "sma", "bb", "dpo", "wma"):
-        close = max(close, pmax - 1)
-    if "hma" in families:
-        close = max(close, max(n + round(math.sqrt(n)) - 2 for n in periods))
-    if "dpo" in families:
-        close = max(close, max(n // 2 + 1 for n in periods))
-    if "kst" in families:
-        close = max(close, 44, pmax + 9)
-    if fam_any(families, "wr", "rsv"):
-        hl = max(hl, pmax - 1)
-    if fam_any(families, "mfi", "cci"):
-        hl, close, vol = max(hl, pmax), max(close, pmax), max(vol, pmax - 1)
-    if fam_any(families, "cmf"):
-        hl, close, vol = max(hl, pmax - 1), max(close, pmax - 1), max(vol, pmax - 1)
-    if "eom" in families:
-        hl, vol = max(hl, pmax), max(vol, pmax - 1)
-    if "volume_delta" in families:
-        vol = max(vol, 1)
-    return {"close": close, "hl": hl, "volume": vol}
-
-
-def fam_any(families, *names) -> bool:
-    return any(n in families for n in names)
-
-
-def _sum(terms) -> Column:
-    terms = list(terms)
-    out = terms[0]
-    for x in terms[1:]:
-        out = out + x
-    return out
-
-
-def bounded_indicators(df: DataFrame, families: Iterable[str], periods: Iterable[int] = PERIODS,
-                       keep: Iterable[str] | None = None) -> DataFrame:
-    """Add the requested bounded families to blocked rows ``df``.
-
-    Only offset frames (``lag``) are windowed: Spark evaluates a sliding aggregate frame by
-    re-aggregating its whole buffer for every row, while a lag is constant work. Frame
-    sums, extremes and means are then plain arithmetic over the lagged values, which
-    whole-stage code generation compiles. A lag past the start of the series is NULL,
-    which gives partial frames their natural meaning and strict ones their NULLs.
-
-    Returns ``keep`` columns (default: every input column) plus the family columns, for
-    all rows of ``df`` (warm-up rows included; filter ``_home`` afterwards)."""
-    fam = set(families)
-    unknown = fam - set(BOUNDED_FAMILIES)
-    if unknown:
-        raise ValueError(f"not a bounded family: {sorted(unknown)}")
-    periods = tuple(periods)
-    pmax = max(periods)
-    keep = list(df.columns if keep is None else keep)
-    w = block_window()
-    t = F.col("t")
-    depth = _lag_depth(fam, periods)
-
-    # Stage 0: lags of the four base columns.
-    lags: dict[str, Column] = {}
-    for k in range(1, depth["close"] + 1):
-        lags[f"_c{k}"] = F.lag("close", k).over(w)
-    for k in range(1, depth["hl"] + 1):
-        lags[f"_h{k}"] = F.lag("high", k).over(w)
-        lags[f"_l{k}"] = F.lag("low", k).over(w)
-    for k in range(1, depth["volume"] + 1):
-        lags[f"_v{k}"] = F.lag("volume", k).over(w)
-    base = [x for x in ("close", "high", "low", "volume") if x not in keep]
-    stage0 = df.select(*keep, *base, *[e.alias(k) for k, e in lags.items()])
-
-    def C(k):
-        return F.col("close") if k == 0 else F.col(f"_c{k}")
-
-    def H(k):
-        return F.col("high") if k == 0 else F.col(f"_h{k}")
-
-    def L(k):
-        return F.col("low") if k == 0 else F.col(f"_l{k}")
-
-    def V(k):
-        return (F.col("volume") if k == 0 else F.col(f"_v{k}")).cast("double")
-
-    def TP(k):
-        return (H(k) + L(k) + C(k)) / 3.0
-
-    # Stage 1: per-lag terms.
-    terms: dict[str, Column] = {}
-    if fam_any(fam, "rsi", "cmo"):
-        for k in range(pmax + 1):
-            d = C(k) - C(k + 1)
-            terms[f"_g{k}"] = F.greatest(d, F.lit(0.0))
-            terms[f"_d{k}"] = F.greatest(-d, F.lit(0.0))
-    if fam_any(fam, "mfi", "cci"):
-        for k in range(pmax + 1):
-            terms[f"_tp{k}"] = TP(k)
-    if "mfi" in fam:
-        for k in range(pmax):
-            tp_k, tp_p = TP(k), TP(k + 1)
-            terms[f"_pos{k}"] = F.when(tp_k > tp_p, tp_k * V(k)).otherwise(F.lit(0.0))
-            terms[f"_neg{k}"] = F.when(tp_k < tp_p, tp_k * V(k)).otherwise(F.lit(0.0))
-    if "cmf" in fam:
-        for k in range(pmax):
-            m = F.when(H(k) == L(k), F.lit(0.0)).otherwise(F.try_divide((C(k) - L(k)) - (H(k) - C(k)), H(k) - L(k)))
-            terms[f"_mv{k}"] = F.coalesce(m * V(k), F.lit(0.0))
-            terms[f"_vv{k}"] = F.coalesce(V(k), F.lit(0.0))
-    if "eom" in fam:
-        for k in range(pmax):
-            e = F.when(H(k + 1).isNotNull() & (V(k) > 0),
-                       F.lit(1e8) * ((H(k) - H(k + 1)) + (L(k) - L(k + 1))) * (H(k) - L(k)) / (F.lit(2.0) * V(k)))
-            terms[f"_e{k}"] = e
-    if "kst" in fam:
-        for r in sorted(set(periods) | {15, 20}):
-            for j in range(10):
-                terms[f"_R{r}_{j}"] = div(C(j), C(j + r)) - F.lit(1.0)
-        for j in range(15):
-            terms[f"_R30_{j}"] = div(C(j), C(j + 30)) - F.lit(1.0)
-    stage1 = stage0.select(*stage0.columns, *[e.alias(k) for k, e in terms.items()])
-
-    def T(name, k):
-        return F.col(f"_{name}{k}")
-
-    # Stage 2: frame aggregates as running chains over the lag terms.
-    agg: dict[str, Column] = {}
-    run: dict[str, Column] = {}
-
-    def chain(key: str, k: int, term: Column, op: str = "add") -> Column:
-        prev = run.get(key)
-        if prev is None:
-            cur = term
-        elif op == "add":
-            cur = prev + term
-        elif op == "max":
-            cur = F.greatest(prev, term)
-        else:
-            cur = F.least(prev, term)
-        run[key] = cur
-        return cur
-
-    for k in range(pmax + 1):
-        n = k + 1  # a frame of n rows ends at lag k
-        if fam_any(fam, "rsi", "cmo"):
-            sg = chain("sg", k, T("g", k))
-            sl = chain("sl", k, T("d", k))
-            if n in periods:
-                agg[f"_sg{n}"], agg[f"_sl{n}"] = sg, sl
-            if k >= 1:
-                sgp = chain("sgp", k, T("g", k))
-                slp = chain("slp", k, T("d", k))
-                if k in periods:
-                    agg[f"_sgp{k}"], agg[f"_slp{k}"] = sgp, slp
-        if k >= pmax:
-            continue
-        if fam_any(fam, "wr", "rsv"):
-            hh = chain("hh", k, H(k), "max")
-            ll = chain("ll", k, L(k), "min")
-            if n in periods:
-                agg[f"_hh{n}"], agg[f"_ll{n}"] = hh, ll
-        if "mfi" in fam:
-            p = chain("P", k, T("pos", k))
-            q = chain("N", k, T("neg", k))
-            if n in periods:
-                agg[f"_P{n}"], agg[f"_N{n}"] = p, q
-        if "cmf" in fam:
-            a = chain("mv", k, T("mv", k))
-            b = chain("vv", k, T("vv", k))
-            if n in periods:
-                agg[f"_smv{n}"], agg[f"_sv{n}"] = a, b
-        if fam_any(fam, "sma", "bb"):
-            s = chain("sc", k, F.coalesce(C(k), F.lit(0.0)))
-            if n in periods:
-                agg[f"_ac{n}"] = s / F.least(t + 1, F.lit(n)).cast("double")
-        if "dpo" in fam:
-            s = chain("scs", k, C(k))
-            if n in periods:
-                agg[f"_acs{n}"] = s / F.lit(float(n))
-        if "cci" in fam:
-            s = chain("stp", k, F.coalesce(T("tp", k), F.lit(0.0)))
-            if n in periods:
-                agg[f"_atp{n}"] = s / F.least(t + 1, F.lit(n)).cast("double")
-        if "eom" in fam:
-            s = chain("se", k, F.coalesce(T("e", k), F.lit(0.0)))
-            ce = chain("ce", k, F.when(T("e", k).isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0)))
-            if n in periods:
-                agg[f"_ae{n}"] = F.try_divide(s, F.nullif(ce, F.lit(0.0)))
-    if "kst" in fam:
-        for r in sorted(set(periods) | {15, 20}):
-            agg[f"_M{r}"] = _sum(T(f"R{r}_", j) for j in range(10)) / F.lit(10.0)
-        agg["_M30"] = _sum(T("R30_", j) for j in range(15)) / F.lit(15.0)
-    stage2 = stage1.select(*stage1.columns, *[e.alias(k) for k, e in agg.items()])
-
-    # Stage 3: final values.
-    out: dict[str, Column] = {}
-    c, h, lo = F.col("close"), F.col("high"), F.col("low")
-    for n in periods:
-        if "rsi" in fam:
-            up_n, dn_n = F.col(f"_sg{n}"), F.col(f"_sl{n}")
-            up = F.lit(n - 1.0) * F.col(f"_sgp{n}") / F.lit(float(n)) + F.col("_g0")
-            dn = F.lit(n - 1.0) * F.col(f"_slp{n}") / F.lit(float(n)) + F.col("_d0")
-            out[f"rsi_{n}"] = (F.when(t == n, F.lit(100.0) * div(up_n, up_n + dn_n))
-                               .when(t > n, F.lit(100.0) * div(up, up + dn)))
-        if "wr" in fam:
-            hh, ll = F.col(f"_hh{n}"), F.col(f"_ll{n}")
-            out[f"wr_{n}"] = F.lit(-100.0) * div(hh - c, hh - ll)
-        if "rsv" in fam:
-            hh, ll = F.col(f"_hh{n}"), F.col(f"_ll{n}")
-            out[f"rsv_{n}"] = F.coalesce(F.lit(100.0) * div(c - ll, hh - ll), F.lit(0.0))
-        if "mfi" in fam:
-            p, q = F.col(f"_P{n}"), F.col(f"_N{n}")
-            out[f"mfi_{n}"] = F.lit(100.0) * div(p, p + q)
-        if "roc" in fam:
-            out[f"roc_{n}"] = F.lit(100.0) * div(c - C(n), C(n))
-        if "cmf" in fam:
-            out[f"cmf_{n}"] = div(F.col(f"_smv{n}"), F.col(f"_sv{n}"))
-        if "cmo" in fam:
-            sg, sl = F.col(f"_sg{n}"), F.col(f"_sl{n}")
-            out[f"cmo_{n}"] = F.when(t >= n, F.bround(F.lit(100.0) * div(sg - sl, sg + sl), 3))
-        if "sma" in fam:
-            out[f"close_sma_{n}"] = F.col(f"_ac{n}")
-        if "bb" in fam:
-            out[f"bb_{n}"] = F.col(f"_ac{n}")
-        if "wma" in fam:
-            total = n * (n + 1) / 2.0
-            out[f"wma_{n}"] = _sum(F.lit(float(n - k)) * C(k) for k in range(n)) / F.lit(total)
-        if "hma" in fam:
-            out[f"hma_{n}"] = _sum(F.lit(wt) * C(i) for i, wt in enumerate(hull_weights(n)))
-        if "cci" in fam:
-            m = F.col(f"_atp{n}")
-            dev = _sum(F.coalesce(F.abs(T("tp", k) - m), F.lit(0.0)) for k in range(n))
-            mad = dev / F.least(t + 1, F.lit(n)).cast("double")
-            out[f"cci_{n}"] = div(F.col("_tp0") - m, F.lit(0.015) * mad)
-        if "dpo" in fam:
-            q = n // 2 + 1
-            out[f"dpo_{n}"] = C(q) - F.col(f"_acs{n}")
-        if "kst" in fam:
-            out[f"kst_{n}"] = F.lit(100.0) * (F.col(f"_M{n}") + 2 * F.col("_M15") + 3 * F.col("_M20")
-                                             + 4 * F.col("_M30"))
-        if "eom" in fam:
-            out[f"eom_{n}"] = F.col(f"_ae{n}")
-    if "volume_delta" in fam:
-        out["volume_delta"] = F.col("volume") - F.col("_v1")
-    if "ibr" in fam:
-        out["ibr"] = div(c - lo, h - lo)
-    return stage2.select(*keep, *[e.alias(k) for k, e in out.items()])

@@ -1,22 +1,19 @@
 """Recursive (exponentially smoothed) indicators.
 
-A window cannot read its own previous output, so these run as one Arrow-batched
-``applyInPandas`` per (symbol, block). Each group holds its block's rows plus
-``RECURSIVE_LOOKBACK`` warm-up rows before it (see ``operators.blocks``); the recursions
-start at the first row of the group and are exact for the block's own rows because the
-seed's weight has decayed below the smallest double by then. The first block of a symbol
-starts at the series' first row, exactly as the definitions say.
-
-Every recursion here is first order and linear, ``y[t] = c*y[t-1] + u[t]``. The scan is
-vectorised: rows are cut into chunks of 64, each chunk is solved for all columns at once
-with one batched matrix product by the lower-triangular matrix of powers of ``c``, and
-only the chunk-to-chunk carry is a Python loop (rows/64 steps over whole vectors).
+A window cannot read its own previous output, so these run as one Arrow-batched pandas pass per (symbol, block).
+A long series has several blocks, and each must begin where the one before it ended. Every recursion here is first order
+and linear, ``y[t] = c*y[t-1] + u[t]``, so what a block does to the state is a linear map, ``end = c**rows * start + added``.
+``block_states`` finds the maps of all blocks at once and composes them, which takes one small row per block; where the
+input of one recursion is the output of another, it takes a round for each. Blocks are then as exact as the unbroken series.
+
+Within a block the scan is vectorised: rows are cut into chunks of 64, each chunk is solved for all columns at once
+with one batched matrix product by the lower-triangular matrix of powers of ``c``, and only the chunk-to-chunk carry is a
+Python loop.
 
 Two exponential means occur:
 
-* ``ew`` (normalised weights): ``sum (1-a)^k x[t-k] / sum (1-a)^k`` over defined x.
-* ``rec`` (recursive, seeded): ``y = x`` at the first defined x, then
-  ``y[t] = (1-a) y[t-1] + a x[t]``.
+* ``mean`` (normalised weights): ``sum (1-a)^k x[t-k] / sum (1-a)^k`` over defined x. It stays as it is while x is undefined.
+* ``seeded`` (recursive): ``y = x`` at the first defined x, then ``y[t] = (1-a) y[t-1] + a x[t]``.
 """
 
 from __future__ import annotations
@@ -28,9 +25,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tickwise.config import BOUNDED_LOOKBACK, DEFAULT_BLOCK_ROWS, PERIODS
-from tickwise.operators.indicators import output_columns
-from tickwise.session import compute_partitions, ship_package
+from tickwise.config import DEFAULT_BLOCK_ROWS, PERIODS
+from tickwise.operators.block_kernels import bounded_values
+from tickwise.operators.indicators import BOUNDED_FAMILIES, output_columns
+from tickwise.session import compute_partitions, materialize, ship_package, work_path
 
 RECURSIVE_FAMILIES = ("ema", "macd", "ppo", "trix", "dmi", "fi", "kdjk")
 _CHUNK = 64
@@ -61,184 +59,245 @@ def linear_scan(u: np.ndarray, c: np.ndarray, y0: np.ndarray | None = None) -> n
     return out.transpose(1, 2, 0).reshape(n * _CHUNK, p)[:m]
 
 
-def ew(x: np.ndarray, a: np.ndarray) -> np.ndarray:
-    """Normalised exponential mean over the defined (finite) values of each column."""
-    x = np.atleast_2d(x.T).T if x.ndim == 1 else x
-    defined = np.isfinite(x)
-    c = 1.0 - np.asarray(a, dtype=float)
-    s = linear_scan(np.where(defined, x, 0.0), c)
-    w = linear_scan(defined.astype(float), c)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        return np.where(w > 0, s / np.where(w > 0, w, 1.0), np.nan)
+class Recursions:
+    """The recursions of one block. ``start`` has the states that earlier blocks left; the symbol's first block has none.
+
+    While only some recursions are ``known`` (the others' start is still sought), the others give None, and what
+    this block adds to their state is kept in ``added`` with the factor by which it shrinks what was there."""
+
+    def __init__(self, start: dict[str, np.ndarray], first: bool, known: set[str] | None = None):
+        self.start, self.first, self.known = start, first, known
+        self.added: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+
+    def state(self, key: str, initial: np.ndarray) -> np.ndarray:
+        return self.start.get(key, initial)
+
+    def scan(self, key: str, u: np.ndarray | None, c: np.ndarray, initial: float = 0.0) -> np.ndarray | None:
+        """``y[t] = c*y[t-1] + u[t]``, with ``y[-1] = initial``."""
+        if u is None:
+            return None
+        if self.known is not None and key not in self.known:
+            self.added[key] = c ** len(u), linear_scan(u, c)[-1]
+            return None
+        return linear_scan(u, c, self.state(key, np.full(len(c), initial)))
+
+    def seeded(self, key: str, x: np.ndarray | None, a: np.ndarray) -> np.ndarray | None:
+        """The recursive mean of columns that are defined from their first or second row on."""
+        if x is None:
+            return None
+        there = np.isfinite(x)
+        u = np.where(there, a * np.where(there, x, 0.0), 0.0)
+        begun = np.ones_like(there)
+        if self.first:
+            begun = np.cumsum(there, axis=0) > 0
+            u = np.where(there & (np.cumsum(there, axis=0) == 1), x, u)
+        y = self.scan(key, u, 1.0 - a)
+        return None if y is None else np.where(begun, y, np.nan)
+
+    def mean(self, key: str, x: np.ndarray | None, a: np.ndarray) -> np.ndarray | None:
+        """The normalised mean over the defined values of each column. Its state is the mean and the logarithm of its past's
+        weight, so that the mean outlasts any stretch without values."""
+        if x is None:
+            return None
+        there, c, width = np.isfinite(x), 1.0 - a, x.shape[1]
+        sought = self.known is not None and key not in self.known
+        nothing = np.append(np.full(width, np.nan), np.full(width, -np.inf))
+        before, weight = np.split(nothing if sought else self.state(key + MEAN, nothing), 2)
+        weights = linear_scan(there.astype(float), c, np.exp(weight))
+        sums = linear_scan(np.where(there, x, 0.0), c, np.where(np.isnan(before), 0.0, before) * np.exp(weight))
+        out = np.vstack([before, np.where(there, sums / np.where(there, weights, 1.0), np.nan)])
+        out = pd.DataFrame(out).ffill().to_numpy()[1:]
+        if not sought:
+            return out
+        last = len(x) - 1 - np.argmax(there[::-1], axis=0)
+        ends = np.log(weights[last, np.arange(width)], where=there.any(axis=0), out=np.full(width, -np.inf)) + (len(x) - 1 - last) * np.log(c)
+        self.added[key + MEAN] = len(x) * np.log(c), np.append(out[-1], ends)
+        return None
+
+
+#: Marks the states of means, which are a mean and the logarithm of a weight; so is what they shrink by.
+MEAN = "/mean"
+
+
+def compose(added: list[tuple[np.ndarray, np.ndarray]], initial: np.ndarray, mean: bool) -> list[np.ndarray]:
+    """The state at the start of each block, from the factor and the addition of every block before it."""
+    states = [initial]
+    for factor, more in added[:-1]:
+        if mean:
+            (value, weight), (new, new_weight) = np.split(states[-1], 2), np.split(more, 2)
+            weight = weight + factor
+            total = np.logaddexp(weight, new_weight)
+            part = lambda v, w: np.where(w > -np.inf, np.exp(w - np.where(total > -np.inf, total, 0.0)) * np.where(np.isnan(v), 0.0, v), 0.0)
+            states.append(np.append(np.where(total > -np.inf, part(value, weight) + part(new, new_weight), np.nan), total))
+        else:
+            states.append(factor * states[-1] + more)
+    return states
 
 
-def rec(x: np.ndarray, a: np.ndarray) -> np.ndarray:
-    """Recursive exponential mean seeded with the first defined value of each column."""
-    x = np.atleast_2d(x.T).T if x.ndim == 1 else x
-    a = np.broadcast_to(np.asarray(a, dtype=float), (x.shape[1],))
-    defined = np.isfinite(x)
-    started = np.cumsum(defined, axis=0) > 0
-    first = defined & (np.cumsum(defined, axis=0) == 1)
-    u = np.where(first, x, np.where(started & defined, a[None, :] * np.where(defined, x, 0.0), 0.0))
-    y = linear_scan(u, 1.0 - a)
-    return np.where(started, y, np.nan)
+def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return np.where(bottom != 0, top / np.where(bottom != 0, bottom, 1.0), np.nan)
 
 
-def _shift(x: np.ndarray, k: int = 1) -> np.ndarray:
-    out = np.full_like(x, np.nan, dtype=float)
-    if k < len(x):
-        out[k:] = x[:-k] if k else x
-    return out
+def _shift(x: np.ndarray) -> np.ndarray:
+    return np.append(np.nan, x[:-1])
 
 
-def recursive_values(frame: pd.DataFrame, families: Iterable[str], periods=PERIODS) -> dict[str, np.ndarray]:
-    """Compute the requested recursive families over one time-ordered group.
+def recursive_values(frame: pd.DataFrame, own: int, families: Iterable[str], periods: Iterable[int], run: Recursions) -> dict[str, np.ndarray]:
+    """The requested families for a block's rows from ``own`` on; the rows before it are only looked back at.
 
-    ``frame`` holds columns t, close, high, low, volume in time order; ``t`` tells whether
-    the group starts at the symbol's first row (t == 0)."""
-    fam = set(families)
-    periods = tuple(periods)
-    c = frame["close"].to_numpy(dtype=float)
-    h = frame["high"].to_numpy(dtype=float)
-    lo = frame["low"].to_numpy(dtype=float)
-    v = frame["volume"].to_numpy(dtype=float)
-    t = frame["t"].to_numpy()
+    ``frame`` has t, close, high, low and volume in time order."""
+    fam, periods = set(families), tuple(periods)
+    c, h, lo, v = (frame[name].to_numpy(dtype=float) for name in ("close", "high", "low", "volume"))
+    t = frame["t"].to_numpy()[own:]
+    a = np.array([2.0 / (n + 1) for n in periods])
+    wide = lambda x: np.repeat(x[:, None], len(periods), axis=1)
+    span = lambda *n: 2.0 / (np.array(n) + 1)
     out: dict[str, np.ndarray] = {}
-    span_a = np.array([2.0 / (n + 1) for n in periods])
-    cc = np.repeat(c[:, None], len(periods), axis=1)
+
+    def keep(name: str, values: np.ndarray | None) -> None:
+        if values is not None:
+            out.update({f"{name}_{n}": values[:, i] for i, n in enumerate(periods)})
 
     if "ema" in fam:
-        e = ew(cc, span_a)
-        for i, n in enumerate(periods):
-            out[f"ema_{n}"] = e[:, i]
+        keep("ema", run.mean("ema", wide(c[own:]), a))
     if fam & {"macd", "ppo"}:
-        e = ew(np.stack([c, c], axis=1), np.array([2.0 / 13, 2.0 / 27]))
-        e12, e26 = e[:, 0], e[:, 1]
-        if "macd" in fam:
-            macd = e12 - e26
-            sig = ew(macd[:, None], np.array([2.0 / 10]))[:, 0]
-            out["macd"], out["macds"], out["macdh"] = macd, sig, macd - sig
-        if "ppo" in fam:
-            with np.errstate(invalid="ignore", divide="ignore"):
-                out["ppo"] = np.where(e26 != 0, 100.0 * (e12 - e26) / np.where(e26 != 0, e26, 1.0), np.nan)
+        both = run.mean("macd", np.stack([c[own:]] * 2, axis=1), span(12, 26))
+        if both is not None:
+            apart = both[:, 0] - both[:, 1]
+            out["ppo"] = 100.0 * _ratio(apart, both[:, 1])
+            signal = run.mean("macd_signal", apart[:, None], span(9)) if "macd" in fam else None
+            if signal is not None:
+                out |= {"macd": apart, "macds": signal[:, 0], "macdh": apart - signal[:, 0]}
     if "trix" in fam:
-        t3 = rec(rec(rec(cc, span_a), span_a), span_a)
-        prev = np.vstack([np.full((1, len(periods)), np.nan), t3[:-1]])
-        with np.errstate(invalid="ignore", divide="ignore"):
-            tr = np.where(prev != 0, 100.0 * (t3 / np.where(prev != 0, prev, 1.0) - 1.0), np.nan)
-        tr[t == 0] = 0.0
-        for i, n in enumerate(periods):
-            out[f"trix_{n}"] = tr[:, i]
+        third = run.seeded("trix3", run.seeded("trix2", run.seeded("trix1", wide(c[own:]), a), a), a)
+        if third is not None:
+            before = np.vstack([run.state("trix3", np.full(len(periods), np.nan)), third[:-1]])
+            change = 100.0 * (_ratio(third, before) - 1.0)
+            change[t == 0] = 0.0
+            keep("trix", change)
     if "fi" in fam:
-        f = (c - _shift(c)) * v
-        fi = rec(np.repeat(f[:, None], len(periods), axis=1), span_a)
-        fi[t == 0] = 0.0
-        for i, n in enumerate(periods):
-            out[f"fi_{n}"] = fi[:, i]
+        force = run.seeded("fi", wide(((c - _shift(c)) * v)[own:]), a)
+        if force is not None:
+            force[t == 0] = 0.0
+        keep("fi", force)
     if "dmi" in fam:
-        ph, pl, pc = _shift(h), _shift(lo), _shift(c)
-        up, dn = h - ph, pl - lo
-        has_prev = np.isfinite(pc)
-        pdm = np.where(has_prev, np.where((up > dn) & (up > 0), up, 0.0), np.nan)
-        mdm = np.where(has_prev, np.where((dn > up) & (dn > 0), dn, 0.0), np.nan)
-        tr = np.where(has_prev, np.maximum(h - lo, np.maximum(np.abs(h - pc), np.abs(lo - pc))), np.nan)
-        atr = ew(tr[:, None], np.array([1.0 / 14]))[:, 0]
-        sm = ew(np.stack([pdm, mdm], axis=1), np.array([2.0 / 15, 2.0 / 15]))
-        with np.errstate(invalid="ignore", divide="ignore"):
-            pdi = np.where(atr != 0, 100.0 * sm[:, 0] / np.where(atr != 0, atr, 1.0), np.nan)
-            mdi = np.where(atr != 0, 100.0 * sm[:, 1] / np.where(atr != 0, atr, 1.0), np.nan)
-            den = pdi + mdi
-            dx = np.where(den != 0, 100.0 * np.abs(pdi - mdi) / np.where(den != 0, den, 1.0), np.nan)
-        adx = ew(dx[:, None], np.array([2.0 / 7]))[:, 0]
-        dmi = ew(np.repeat(adx[:, None], len(periods), axis=1), span_a)
-        for i, n in enumerate(periods):
-            out[f"dmi_{n}"] = dmi[:, i]
+        before = _shift(c)
+        up, down = h - _shift(h), _shift(lo) - lo
+        moves = np.stack([np.where((up > down) & (up > 0), up, 0.0), np.where((down > up) & (down > 0), down, 0.0),
+                          np.maximum(h - lo, np.maximum(np.abs(h - before), np.abs(lo - before)))], axis=1)
+        moves[np.isnan(before)] = np.nan
+        smooth = run.mean("dmi_moves", moves[own:], np.array([2 / 15, 2 / 15, 1 / 14]))
+        dx = None
+        if smooth is not None:
+            plus, minus = 100.0 * _ratio(smooth[:, 0], smooth[:, 2]), 100.0 * _ratio(smooth[:, 1], smooth[:, 2])
+            dx = 100.0 * _ratio(np.abs(plus - minus), plus + minus)[:, None]
+        adx = run.mean("dmi_index", dx, span(6))
+        keep("dmi", run.mean("dmi", None if adx is None else wide(adx[:, 0]), a))
     if "kdjk" in fam:
-        hs, ls = pd.Series(h), pd.Series(lo)
-        rsv = np.empty((len(c), len(periods)))
-        for i, n in enumerate(periods):
-            hh = hs.rolling(n, min_periods=1).max().to_numpy()
-            ll = ls.rolling(n, min_periods=1).min().to_numpy()
-            rng = hh - ll
-            with np.errstate(invalid="ignore", divide="ignore"):
-                rsv[:, i] = np.where(rng != 0, 100.0 * (c - ll) / np.where(rng != 0, rng, 1.0), 0.0)
-        k = linear_scan(rsv / 3.0, np.full(len(periods), 2.0 / 3.0), np.full(len(periods), 50.0))
-        for i, n in enumerate(periods):
-            out[f"kdjk_{n}"] = k[:, i]
+        highs, lows = pd.Series(h), pd.Series(lo)
+        low = np.stack([lows.rolling(n, min_periods=1).min() for n in periods], axis=1)
+        spread = np.stack([highs.rolling(n, min_periods=1).max() for n in periods], axis=1) - low
+        place = np.where(spread != 0, 100.0 * _ratio(c[:, None] - low, spread), 0.0)
+        keep("kdjk", run.scan("kdjk", place[own:] / 3.0, np.full(len(periods), 2.0 / 3.0), initial=50.0))
     return out
 
 
-def recursive_columns(families: Iterable[str], periods=PERIODS) -> list[str]:
-    cols: list[str] = []
-    for f in RECURSIVE_FAMILIES:
-        if f in set(families):
-            cols += output_columns(f, periods)
-    return cols
-
-
-def block_indicators(
-    blocked: DataFrame,
-    families: Iterable[str],
-    periods=PERIODS,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    keep_lookback: int | None = None,
-    fills: dict[str, float | None] | None = None,
-) -> DataFrame:
-    """Add indicator families to blocked rows, one ``applyInPandas`` call per (symbol, block).
-
-    Recursive families always run here; bounded families passed in run through the numpy
-    kernels of ``operators.block_kernels``. Returns each block's own rows, plus
-    ``keep_lookback`` rows before it when JVM windows follow, with one DOUBLE column per
-    output.
-
-    ``fills`` names outputs whose undefined values take the last defined value: it is
-    applied here within the block's own rows, with the default where the block is the
-    symbol's first; later blocks keep NULL before their first defined value, for
+def _first_own(rows: pd.DataFrame) -> int:
+    """Where a block's own rows begin. Behind a symbol's last block there may be rows to look back at and no others."""
+    own = rows["_home"].to_numpy(dtype=bool)
+    return int(np.argmax(own)) if own.any() else len(own)
+
+
+def _states(rows: pd.DataFrame) -> dict[str, np.ndarray]:
+    return {r.key: np.asarray(r.state, dtype=float) for r in rows.itertuples()}
+
+
+def block_states(blocked: DataFrame, families: Iterable[str], periods: Iterable[int]) -> DataFrame:
+    """``symbol, blk, key, state``: what every recursion starts from in each block but the first.
+
+    ``blocked`` holds the symbols that have several blocks. A round finds the starts of all recursions whose input is known by
+    then. Only one row per block and recursion is brought together by symbol."""
+    spark, families, periods = blocked.sparkSession, tuple(families), tuple(periods)
+    states = spark.createDataFrame([], "symbol string, blk long, key string, state array<double>")
+    known: set[str] = set()
+    while True:
+        settled = frozenset(known)
+
+        def add(rows: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values("t", kind="stable").reset_index(drop=True)
+            own = _first_own(rows)
+            if own == len(rows):
+                return pd.DataFrame(columns=["symbol", "blk", "key", "factor", "more"])
+            run = Recursions(_states(starts), bool(rows["t"].iloc[own] == 0), set(settled))
+            recursive_values(rows, own, families, periods, run)
+            return pd.DataFrame([(rows["symbol"].iloc[0], rows["blk"].iloc[0], key, factor, more) for key, (factor, more) in run.added.items()],
+                                columns=["symbol", "blk", "key", "factor", "more"])
+
+        def start(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values("blk")
+            key, more = rows["key"].iloc[0], [np.asarray(m, dtype=float) for m in rows["more"]]
+            initial = np.full(len(more[0]), 50.0 if key == "kdjk" else 0.0)
+            if key.endswith(MEAN):
+                initial = np.repeat([np.nan, -np.inf], len(initial) // 2)
+            found = compose([(np.asarray(f, dtype=float), m) for f, m in zip(rows["factor"], more)], initial, key.endswith(MEAN))
+            return pd.DataFrame({"symbol": rows["symbol"], "blk": rows["blk"], "key": key, "state": found})[1:]
+
+        grouped = blocked.groupBy("symbol", "blk").cogroup(states.groupBy("symbol", "blk"))
+        added = grouped.applyInPandas(add, "symbol string, blk long, key string, factor array<double>, more array<double>")
+        added = materialize(added, work_path(spark, "block_additions"))
+        new = {r.key for r in added.select("key").distinct().collect()}
+        if not new:
+            return states
+        known |= {key.removesuffix(MEAN) for key in new}
+        states = materialize(states.unionByName(added.groupBy("symbol", "key").applyInPandas(start, states.schema)), work_path(spark, "block_states"))
+
+
+def block_indicators(blocked: DataFrame, families: Iterable[str], periods: Iterable[int] = PERIODS, block_rows: int = DEFAULT_BLOCK_ROWS,
+                     fills: dict[str, float | None] | None = None, several: bool = True, rows: int = 0) -> DataFrame:
+    """Add indicator families to blocked rows, in one pandas call per (symbol, block), and return each block's own rows.
+
+    ``several`` says whether any symbol has more than one block, and ``rows`` how many rows there are, which sizes the tasks.
+    ``fills`` names outputs whose undefined values take the last defined value: it is applied here within the block's own
+    rows, with the default where the block is the symbol's first; later blocks keep NULL before their first defined value, for
     ``carry_fill`` to complete."""
-    from tickwise.operators.block_kernels import bounded_values
-    from tickwise.operators.indicators import BOUNDED_FAMILIES
-
-    fam = list(dict.fromkeys(families))
-    rec_fam = [f for f in RECURSIVE_FAMILIES if f in fam]
-    bnd_fam = [f for f in fam if f in BOUNDED_FAMILIES]
-    periods = tuple(periods)
-    new_cols = [c for f in fam for c in output_columns(f, periods)]
-    schema = StructType([f for f in blocked.schema.fields if f.name != "_home"]
-                        + [StructField(cname, DoubleType()) for cname in new_cols]
-                        + ([StructField("_home", blocked.schema["_home"].dataType)] if keep_lookback else []))
-    names = [f.name for f in schema.fields if f.name not in new_cols]
-    b = int(block_rows)
+    fam, periods = list(dict.fromkeys(families)), tuple(periods)
+    recursive, bounded = [f for f in RECURSIVE_FAMILIES if f in fam], [f for f in fam if f in BOUNDED_FAMILIES]
+    new_columns = [c for f in fam for c in output_columns(f, periods)]
+    kept = [f for f in blocked.schema.fields if f.name != "_home"]
+    schema = StructType(kept + [StructField(name, DoubleType()) for name in new_columns])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return run_from(pdf, None)
+
+    def run_from(pdf: pd.DataFrame, starts: pd.DataFrame | None) -> pd.DataFrame:
         pdf = pdf.sort_values("t", kind="stable").reset_index(drop=True)
-        values = recursive_values(pdf, rec_fam, periods) if rec_fam else {}
-        if bnd_fam:
-            t = pdf["t"].to_numpy()
-            values.update(bounded_values(pdf["close"].to_numpy(dtype=float), pdf["high"].to_numpy(dtype=float),
-                                         pdf["low"].to_numpy(dtype=float), pdf["volume"].to_numpy(dtype=float),
-                                         t, bnd_fam, periods))
-        blk = int(pdf["blk"].iloc[0])
-        if keep_lookback:
-            keep = pdf["t"].to_numpy() >= blk * b - keep_lookback
-        else:
-            keep = pdf["_home"].to_numpy(dtype=bool)
-        res = pdf.loc[keep, names].reset_index(drop=True)
-        extra = pd.DataFrame({k: np.asarray(values[k], dtype=float)[keep] for k in new_cols})
-        if fills:
-            first_block = bool((pdf["t"].to_numpy() == 0).any())
-            for k, default in fills.items():
-                filled = extra[k].ffill()
-                if first_block and default is not None:
-                    filled = filled.fillna(default)
-                extra[k] = filled
-        return pd.concat([res, extra], axis=1)[[f.name for f in schema.fields]]
+        own = _first_own(pdf)
+        if own == len(pdf):
+            return pd.DataFrame(columns=schema.names)
+        first = bool(pdf["t"].iloc[own] == 0)
+        values = recursive_values(pdf, own, recursive, periods, Recursions({} if starts is None else _states(starts), first)) if recursive else {}
+        if bounded:
+            c, h, lo, v = (pdf[name].to_numpy(dtype=float) for name in ("close", "high", "low", "volume"))
+            found = bounded_values(c, h, lo, v, pdf["t"].to_numpy(), bounded, periods)
+            values |= {name: np.asarray(x, dtype=float)[own:] for name, x in found.items()}
+        extra = pd.DataFrame({name: values[name] for name in new_columns})
+        for name, default in (fills or {}).items():
+            extra[name] = extra[name].ffill()
+            if first and default is not None:
+                extra[name] = extra[name].fillna(default)
+        return pd.concat([pdf.loc[own:, [f.name for f in kept]].reset_index(drop=True), extra], axis=1)
 
     spark = blocked.sparkSession
     ship_package(spark)
     # A fixed-count hash repartition on the group keys: adaptive execution leaves it as is,
     # and the grouping below reuses it without another shuffle.
-    spread = blocked.repartition(compute_partitions(spark), "symbol", "blk")
-    return spread.groupBy("symbol", "blk").applyInPandas(run, schema)
+    spread = blocked.repartition(max(compute_partitions(spark), rows // block_rows), "symbol", "blk")
+    if not (several and recursive):
+        return spread.groupBy("symbol", "blk").applyInPandas(run, schema)
+    long_ = blocked.join(blocked.filter("blk > 0").select("symbol").distinct(), "symbol", "left_semi")
+    states = block_states(long_, recursive, periods)
+    return spread.groupBy("symbol", "blk").cogroup(states.groupBy("symbol", "blk")).applyInPandas(run_from, schema)
 
 
 def carry_fill(df: DataFrame, fills: dict[str, float | None], key: str = "symbol") -> DataFrame:

@@ -14,6 +14,7 @@ from tickwise.config import BANK_RAW, PERIODS
 from tickwise.functions.columns import present
 from tickwise.operators import bank as bank_ops
 from tickwise.operators import dataset as ds
+from tickwise.operators import feature_scores as scores
 from tickwise.operators import labels as lab
 from tickwise.operators.blocks import number_rows
 from tickwise.session import materialize, read_table, work_path
@@ -202,19 +203,20 @@ def train_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def anova_scores(spark: SparkSession, root: str) -> DataFrame:
     """ANOVA F of every bank feature against the label, on training rows."""
-    return ds.anova_scores(train_rows(spark, root))
+    return scores.anova_scores(train_rows(spark, root))
 
 
 def mutual_info_scores(spark: SparkSession, root: str) -> DataFrame:
     """Binned mutual information of every bank feature with the label, on training rows."""
-    return ds.mutual_info_scores(train_rows(spark, root))
+    return scores.mutual_info_scores(train_rows(spark, root))
 
 
 def select_features(spark: SparkSession, root: str) -> DataFrame:
     """225 features among the best by both scores, in bank order; the manifest is stored."""
     def choose() -> DataFrame:
         rows = train_rows(spark, root)
-        return ds.select_features(ds.anova_scores(rows), ds.mutual_info_scores(rows))
+        stats = materialize(scores.class_moments(rows), work_path(spark, "class_moments"))
+        return ds.select_features(scores.anova_scores(rows, stats=stats), scores.mutual_info_scores(rows, stats=stats))
 
     return staged(spark, "feature_manifest", source_version(spark, root, "bars", "symbol_settings"), choose).orderBy("position")
 
