@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from tickwise.operators import bank as bank_ops
-from tickwise.operators import dataset as ds
 from tickwise.operators import feature_scores as scores
 from tickwise.operators import quality as qual
 from tickwise.operators.bank import bank_feature_names

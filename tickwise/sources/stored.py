@@ -19,6 +19,8 @@ from tickwise.session import checkpoint_dir, materialize, work_path
 
 #: A bucket of a new table holds about this many rows.
 BUCKET_ROWS = 2_000_000
+#: Raise this when a job makes something else of the same inputs, so that results of older code are not read.
+EDITION = 1
 
 
 def store_path(spark: SparkSession, *names: str) -> str:
@@ -53,13 +55,14 @@ def source_version(spark: SparkSession, root: str, *tables: str) -> str:
 def staged(spark: SparkSession, name: str, version: str, build: Callable[[], DataFrame], partitions: Iterable[str] = ()) -> DataFrame:
     """The table ``name`` made from inputs of ``version``: read back if a run has stored it, else built, written (in folders by
     ``partitions``) and indexed."""
-    index = store_path(spark, "staged", name, "index")
+    folder = store_path(spark, "staged", name, f"edition{EDITION}")
+    index = os.path.join(folder, "index")
     known = read_if_stored(spark, index)
     found = known and known.where(F.col("version") == version).agg(F.max_by("path", "stored_at")).first()[0]
     table = found and read_if_stored(spark, found)
     if table:
         return table
-    path = store_path(spark, "staged", name, uuid.uuid4().hex)
+    path = os.path.join(folder, uuid.uuid4().hex)
     build().write.partitionBy(*partitions).parquet(path)
     append_row(spark, index, "version string, path string, stored_at double", (version, path, float(_now(spark))))
     return spark.read.parquet(path)
