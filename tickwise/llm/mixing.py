@@ -1,9 +1,10 @@
 """Mix the documents of several sources to target weights.
 
 Every source's documents stand in a seeded random order, which is cut into blocks of equal
-size. Sainte-Laguë apportionment gives each source a whole number of blocks, which are taken
-from the start of its order, and from the start again when they run out. The order is never
-built: a document's place in it follows from sums over (source, bucket) and within a bucket.
+size. Sainte-Laguë apportionment gives each source a whole number of blocks in every shard. The
+shards share out the source's order in proportion to those quotas, and each takes its quota from
+its own stretch: all of it as often as it fits, and a seeded run of blocks once more. The order is
+never built: a document's place in it follows from sums over (source, bucket) and within a bucket.
 """
 
 from __future__ import annotations
@@ -65,28 +66,52 @@ def shard_quotas(targets: np.ndarray, seats: int, shards: int) -> np.ndarray:
     return np.diff(np.stack(upto), axis=0)
 
 
+def select_blocks(size: int, quotas: np.ndarray, block_words: int, most: float, rng: np.random.Generator) -> list[tuple[int, int, int, int]]:
+    """What the shards take of a source of ``size`` words: ``(shard, begin, end, times)`` for each part of its order.
+
+    A shard's stretch is to the source what its quota is to all quotas. No part is taken more
+    than ``most`` times; what a rounded stretch can't give for that reason passes to the next shard.
+    """
+    ends = [size * int(n) // max(int(quotas.sum()), 1) for n in np.cumsum(quotas)]
+    parts, begin, owed = [], 0, 0
+    for shard, (end, quota) in enumerate(zip(ends, quotas)):
+        length = end - begin
+        words = min(int(quota) * block_words + owed, int(most * length))
+        owed += int(quota) * block_words - words
+        if length:
+            times, rest = divmod(words, length)
+            first = begin + int(rng.integers(0, (length - rest) // block_words + 1)) * block_words
+            cuts = [(begin, first, times), (first, first + rest, times + 1), (first + rest, end, times)]
+            parts += [(shard, low, high, n) for low, high, n in cuts if low < high]
+        begin = end
+    return parts
+
+
 def plan_mix(sources: pd.DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, block_words: int = 32,
-             shards: int = 16) -> pd.DataFrame:
+             shards: int = 16, seed: int = 17) -> pd.DataFrame:
     """``sources`` has ``source`` and ``source_size``. Adds each source's ``target``, its
-    ``quotas`` in blocks by shard, and ``source_taken``, the words that they come to.
+    ``quotas`` in blocks by shard, and ``parts``, the blocks that the shards select.
 
-    Sources take the weights in turn, in code point order, null last.
+    Sources take the weights in turn, in code point order, null last. Blocks are smaller than
+    ``block_words`` where there would be fewer than 1024 of them.
     """
     text = sources["source"].where(sources["source"].notna(), None)
     order = sorted(range(len(text)), key=lambda i: (text.iloc[i] is None, text.iloc[i] or ""))
     plan = sources.iloc[order].reset_index(drop=True)
-    sizes = plan["source_size"].to_numpy(dtype=float)
+    sizes = plan["source_size"].to_numpy(dtype=np.int64)
+    block_words = int(np.clip(sizes.sum() // 1024, 1, block_words))
     plan["target"] = capped_targets(sizes, np.resize(np.array(weights, dtype=float), len(plan)), most)
-    quotas = shard_quotas(plan["target"].to_numpy(), round(sizes.sum() / block_words), shards)
+    quotas = shard_quotas(plan["target"].to_numpy(), round(int(sizes.sum()) / block_words), shards)
     plan["quotas"] = list(quotas.T.tolist())
-    plan["source_taken"] = np.minimum(quotas.sum(axis=0) * block_words, np.floor(most * sizes)).astype(np.int64)
+    plan["parts"] = [select_blocks(int(size), quota, block_words, most, np.random.default_rng([seed, i]))
+                     for i, (size, quota) in enumerate(zip(sizes, quotas.T))]
     return plan
 
 
 def mix_sources(docs: DataFrame, seed: int = 17, **settings) -> DataFrame:
     """Per document: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``,
-    ``place`` (words before it in its source's order), ``source_taken`` and ``taken``: the words
-    that the mix takes of it, repeats counted.
+    ``place`` (words before it in its source's order), ``shard`` (that in whose stretch it begins,
+    null if it has no words or its source no quota) and ``taken``: the words that the mix takes of it, repeats counted.
 
     Null and empty texts have size 0 and give nothing. Only one row for each source comes to
     the driver. The order depends on ids and the seed alone, so reruns agree; rows with the
@@ -98,11 +123,11 @@ def mix_sources(docs: DataFrame, seed: int = 17, **settings) -> DataFrame:
                         shuffled.alias("rank"), F.pmod(shuffled, F.lit(BUCKETS)).alias("bucket"))
     sized = materialize(sized, work_path(spark, "mix_sizes"))
     buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
-    plan = plan_mix(buckets.groupBy("source").agg(F.sum("bucket_size").alias("source_size")).toPandas(), **settings)
+    plan = plan_mix(buckets.groupBy("source").agg(F.sum("bucket_size").alias("source_size")).toPandas(), seed=seed, **settings)
     plan = spark.createDataFrame(
-        [(s if isinstance(s, str) else None, int(n), float(t), int(k)) for s, n, t, k in
-         plan[["source", "source_size", "target", "source_taken"]].itertuples(index=False)],
-        "planned string, source_size long, target double, source_taken long")
+        [(s if isinstance(s, str) else None, int(n), float(t), parts) for s, n, t, parts in
+         plan[["source", "source_size", "target", "parts"]].itertuples(index=False)],
+        "planned string, source_size long, target double, parts array<struct<shard: int, begin: long, end: long, times: int>>")
     before = F.sum("bucket_size").over(Window.partitionBy("source").orderBy("bucket")) - F.col("bucket_size")
     offsets = (buckets.select(F.col("source").alias("planned_source"), F.col("bucket").alias("planned_bucket"), before.alias("offset"))
                .join(plan, F.col("planned_source").eqNullSafe(F.col("planned"))).drop("planned"))
@@ -110,22 +135,22 @@ def mix_sources(docs: DataFrame, seed: int = 17, **settings) -> DataFrame:
     placed = (sized.withColumn("inside", F.sum("size").over(inside) - F.col("size"))
               .join(offsets, F.col("source").eqNullSafe(F.col("planned_source")) & (F.col("bucket") == F.col("planned_bucket")))
               .withColumn("place", F.col("offset") + F.col("inside")))
-    return placed.select("doc_id", "source", "size", "source_size", "target", "place", "source_taken", F.expr(
-        "if(source_size = 0, 0L, source_taken div source_size * size "
-        "+ greatest(0L, least(place + size, source_taken % source_size) - place))").alias("taken"))
+    taken = F.expr("aggregate(parts, 0L, (n, p) -> n + p.times * greatest(0L, least(place + size, p.end) - greatest(place, p.begin)))")
+    shard = F.expr("if(size = 0, null, get(filter(parts, p -> p.begin <= place and place < p.end), 0).shard)")
+    return placed.select("doc_id", "source", "size", "source_size", "target", "place", shard.alias("shard"), taken.alias("taken"))
 
 
 def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a mix takes, one for each time that it takes them.
 
-    A document taken in part keeps its first words, with the white space between them; there is
-    one at most for each source. Rows that share an id are taken alike.
+    A document taken in part keeps its first words, with the white space between them; only
+    those at the ends of a shard's run of blocks are. Rows that share an id are taken alike.
     """
     taken = mix.where("taken > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max(F.struct("taken", "size")).alias("mixed"))
-    words = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
+    text = F.col("doc").getField("text")
+    words = F.regexp_extract_all(text, F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
     times = F.expr("sequence(0L, (mixed.taken - 1) div mixed.size)")
-    rows = (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).withColumn("mixed_pass", F.explode(times))
-            .withColumn("mixed_words", F.expr("mixed.taken - mixed_pass * mixed.size")))
-    cut = F.when(F.col("mixed_words") >= F.col("mixed.size"), F.col("text")).otherwise(
-        F.array_join(F.slice(words, F.lit(1), F.col("mixed_words").cast("int")), ""))
-    return rows.withColumn("text", cut).select(docs.columns)
+    rows = (docs.select(F.struct("*").alias("doc")).join(taken, F.col("doc").getField("doc_id").eqNullSafe(F.col("mixed_id")))
+            .withColumn("pass", F.explode(times)).withColumn("left", F.expr("mixed.taken - pass * mixed.size")))
+    cut = F.when(F.col("left") >= F.col("mixed.size"), text).otherwise(F.array_join(F.slice(words, F.lit(1), F.col("left").cast("int")), ""))
+    return rows.select(*[(cut if name == "text" else F.col("doc").getField(name)).alias(name) for name in docs.columns])
