@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.words import find_words, mix, slices, window_codes, whole_windows
+from tickwise.llm.words import find_words, freeing, mix, slices, whole_windows, window_codes
 
 #: Walks for each window and steps sampled of each: near items at the edit limit are found with a probability of over 0.95.
 WALKS, SAMPLES = 24, 3
@@ -134,7 +134,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 15, least_words
     blocks = -(-size // BLOCK_BYTES)
     kinds = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
     columns = f"doc_id {kinds[0]}, item_id {kinds[1]}, place long, n_words long, edits long"
-    found = docs.sparkSession.createDataFrame([], columns)
+    found = docs.sparkSession.range(0).selectExpr(*["CAST(NULL AS {1}) AS {0}".format(*column.split()) for column in columns.split(", ")])
     for block in range(blocks):
         table = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").toArrow()
         words = find_words(table["text"], lower=True)
@@ -156,4 +156,4 @@ def _search(docs: DataFrame, items: Items, columns: str) -> DataFrame:
                     row, *rest = zip(*matches)
                     yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(row)), *map(pa.array, rest)], ["doc_id", "item_id", "place", "n_words", "edits"])
 
-    return docs.select("doc_id", "text").mapInArrow(search, columns)
+    return docs.select("doc_id", "text").mapInArrow(freeing(search), columns)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,10 +125,11 @@ def mix_sources(docs: DataFrame, seed: int = 17, **settings) -> DataFrame:
     sized = materialize(sized, work_path(spark, "mix_sizes"))
     buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     plan = plan_mix(buckets.groupBy("source").agg(F.sum("bucket_size").alias("source_size")).toPandas(), seed=seed, **settings)
-    plan = spark.createDataFrame(
-        [(s if isinstance(s, str) else None, int(n), float(t), parts) for s, n, t, parts in
-         plan[["source", "source_size", "target", "parts"]].itertuples(index=False)],
-        "planned string, source_size long, target double, parts array<struct<shard: int, begin: long, end: long, times: int>>")
+    part = pa.struct([("shard", pa.int32()), ("begin", pa.int64()), ("end", pa.int64()), ("times", pa.int32())])
+    plan = spark.createDataFrame(pa.table({
+        "planned": pa.array([s if isinstance(s, str) else None for s in plan["source"]], pa.string()),
+        "source_size": pa.array(plan["source_size"], pa.int64()), "target": pa.array(plan["target"], pa.float64()),
+        "parts": pa.array([[dict(zip(("shard", "begin", "end", "times"), p)) for p in parts] for parts in plan["parts"]], pa.list_(part))}))
     before = F.sum("bucket_size").over(Window.partitionBy("source").orderBy("bucket")) - F.col("bucket_size")
     offsets = (buckets.select(F.col("source").alias("planned_source"), F.col("bucket").alias("planned_bucket"), before.alias("offset"))
                .join(plan, F.col("planned_source").eqNullSafe(F.col("planned"))).drop("planned"))

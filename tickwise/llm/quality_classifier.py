@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.byte_network import Network, fit_network
-from tickwise.llm.words import slices, utf8
+from tickwise.llm.words import freeing, slices, utf8
 
 
 def held_out(doc_id: Column) -> Column:
@@ -47,7 +47,7 @@ def score_documents(docs: DataFrame, network: Network, threshold: float = 0.7) -
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
-            .mapInArrow(score, f"doc_id {kind}, held_out boolean, score double, predicted int"))
+            .mapInArrow(freeing(score), f"doc_id {kind}, held_out boolean, score double, predicted int"))
 
 
 def keep_good(docs: DataFrame, network: Network, threshold: float = 0.7) -> DataFrame:
@@ -57,4 +57,4 @@ def keep_good(docs: DataFrame, network: Network, threshold: float = 0.7) -> Data
             for part in slices(batch, "text"):
                 yield part.filter(pa.array(network.score(*utf8(part["text"])) >= threshold))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(freeing(keep), docs.schema)

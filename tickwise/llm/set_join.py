@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
 from tickwise.llm.tables import id_table
-from tickwise.llm.words import find_words, mix, slices, whole_windows, window_codes
+from tickwise.llm.words import find_words, freeing, mix, slices, whole_windows, window_codes
 from tickwise.session import materialize, work_path
 
 #: Shingles that are put last in the order: the most frequent ones, found over all documents. The result is the same for any number.
@@ -67,7 +67,7 @@ def shingle_statistics(docs: DataFrame, size: int) -> tuple[np.ndarray, dict[int
                     "kind": np.repeat([0, 1, 2], [often.sum(), len(sizes), 2]), "key": np.concatenate((code[often].view(np.int64), sizes, [0, 1])),
                     "n": np.concatenate((n[often], sets, met))})
 
-    found = materialize(docs.mapInArrow(count, "kind long, key long, n long").groupBy("kind", "key").agg(
+    found = materialize(docs.mapInArrow(freeing(count), "kind long, key long, n long").groupBy("kind", "key").agg(
         F.sum("n").alias("n"), F.count("*").alias("slices")), work_path(docs.sparkSession, "shingle_statistics"))
     top = found.where("kind = 0").orderBy(F.desc("n"), "key").limit(FREQUENT).select("key").toArrow()["key"].to_numpy()
     rest = {(r.kind, r.key): (r.n, r.slices) for r in found.where("kind > 0").collect()}
@@ -143,7 +143,7 @@ def _describe(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, bo
                     "keys": pa.ListArray.from_arrays(ends, key)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, digest long, digest2 long, sketch array<long>, keys array<long>")
+    return docs.mapInArrow(freeing(describe), f"doc_id {kind}, n_shingles long, digest long, digest2 long, sketch array<long>, keys array<long>")
 
 
 def _enough(a: str, b: str, boundary: int) -> Column:
@@ -171,7 +171,7 @@ def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
     pairs = materialize(pairs, work_path(spark, "set_pairs"))
     named = id_table(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     kind = docs.schema["doc_id"].dataType.simpleString()
-    full = materialize(docs.join(named, "doc_id").select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, codes array<long>"), work_path(spark, "full_sets"))
+    full = materialize(docs.join(named, "doc_id").select("doc_id", "text").mapInArrow(freeing(sets), f"doc_id {kind}, codes array<long>"), work_path(spark, "full_sets"))
     side = lambda name: full.select(F.col("doc_id").alias(name), F.col("codes").alias(f"{name}_codes"))
     common = F.size(F.array_intersect("a_codes", "b_codes"))
     union = F.size("a_codes") + F.size("b_codes") - common

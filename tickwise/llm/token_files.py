@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.rans import decode_shard, encode_shard
 from tickwise.llm.tokens import Encoder, encoder
-from tickwise.llm.words import slices
+from tickwise.llm.words import freeing, slices
 
 #: A shard is closed once it has so many ids, which bounds a task's memory.
 SHARD_IDS = 8 << 20
@@ -64,7 +64,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
             yield close()
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(encode, columns).write.option("compression", "uncompressed").parquet(path))
+     .mapInArrow(freeing(encode), columns).write.option("compression", "uncompressed").parquet(path))
 
 
 def _schema(doc_id: pa.DataType) -> pa.Schema:
