@@ -1,12 +1,11 @@
 """Remove passages that an earlier document already has.
 
-The words of all documents are seen as one forest of suffix trees. A node at the depth of
-``size`` words with suffixes of two documents or more is a repeated window, and neighbouring
-ones make up the maximal repeats. The trees are built over sorted suffixes, which Spark deals
-out by ranges: each range is a set of prefixes, short where few suffixes share them and long
-where many do, so that every task gets a like number of suffixes.
+Suffixes of the texts, cut off after ``size`` words, are sorted by two hashes of those words.
+Equal neighbours are a repeated window, and windows next to each other make up longer repeats. No
+tree is built: the sorted order gives the same groups. Spark deals the suffixes out by ranges of
+their hashes, so that every task gets a like number.
 
-Most windows occur once and never enter a tree. Every window has an anchor, the smallest hash of
+Most windows occur once and are never sorted. Every window has an anchor, the smallest hash of
 the five-word runs within it, so equal windows have equal anchors, and only windows whose anchor
 occurs in several documents are sorted.
 """
@@ -109,7 +108,7 @@ def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
                                            column(length, pa.int32())], ["head", "tail", "doc_id", "place", "length"])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Go through sorted suffixes; the first one of a node has its smallest document. Runs pass through."""
+        """Go through sorted suffixes; the first one of equal suffixes has the smallest document. Runs pass through."""
         last = None
         for batch in batches:
             run = batch["length"].is_valid()
