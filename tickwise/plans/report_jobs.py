@@ -111,6 +111,12 @@ def upstream_artifacts(spark: SparkSession, root: str) -> DataFrame:
     return lin.upstream_artifacts(arts, events, types)
 
 
+def prunable_artifacts(spark: SparkSession, root: str) -> DataFrame:
+    """Live artifacts whose files may be deleted, as no live published model depends on them."""
+    arts, events, _, types = _lineage(spark, root)
+    return lin.prunable_artifacts(arts, events, types, work_path(spark, "lineage_closure"))
+
+
 def producer_execution(spark: SparkSession, root: str) -> DataFrame:
     """The execution that produced each artifact."""
     arts, events, execs, types = _lineage(spark, root)
