@@ -9,9 +9,11 @@ import random
 import numpy as np
 import pytest
 
+from tickwise.operators import bank, smoothing
 from tickwise.operators.bank import family_query
 from tickwise.operators.indicators import output_columns
 from tickwise.operators.smoothing import MEAN, Recursions, compose
+from tickwise.session import materialize
 
 PERIODS = (6, 9, 16, 26)
 
@@ -192,3 +194,16 @@ def test_mean_outlasts_any_stretch_without_values():
     starts = compose(added, np.array([np.nan, -np.inf]), True)
     cut = np.concatenate([Recursions({"m" + MEAN: start}, False).mean("m", part, a) for start, part in zip(starts, parts)])
     assert np.allclose(cut[:, 0], whole, rtol=1e-12)
+
+
+def test_finished_rows_are_not_stored_to_fill_them(series, monkeypatch):
+    stored = []
+
+    def record(df, path):
+        stored.extend(df.columns)
+        return materialize(df, path)
+
+    for module in (bank, smoothing):
+        monkeypatch.setattr(module, "materialize", record)
+    assert family_query(series, "wr", PERIODS, 97).where("wr_6 is null").count() == 0
+    assert stored and not set(stored) & set(output_columns("wr", PERIODS))
