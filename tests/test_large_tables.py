@@ -14,3 +14,11 @@ def test_wide_rows_are_not_gathered_for_a_join(spark):
     joined = join_narrow(keys.withColumn("rsi", F.array_repeat(F.lit(1.0), 21)), keys.withColumn("labels", F.lit(2)))
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan and "ShuffledHashJoin" in plan and joined.count() == 50
+
+
+def test_small_landings_share_a_batch(spark, tmp_path):
+    spark.range(40).repartition(5).write.parquet(str(tmp_path / "lines.parquet"))
+    sizes = []
+    stream = stream_table(spark, str(tmp_path), "lines", "id long").writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+    stream.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [40]

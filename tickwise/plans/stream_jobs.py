@@ -16,16 +16,16 @@ from tickwise.session import read_table, work_path
 from tickwise.streaming import indicators as live
 from tickwise.streaming import ingest
 
-# Files taken per micro-batch. Files land one extract at a time, so one file per batch
-# processes them in landing order.
-FILES_PER_BATCH = 1
+# Bytes of files taken per micro-batch. Files are taken in landing order, and the results don't depend on where a batch
+# ends. Every batch reads back what it touches, so a batch for each of many small files would read the same bars again and again.
+BYTES_PER_BATCH = 4 << 30
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     """Stream the files of table ``<root>/<name>.parquet``. A table kept as a folder is
     watched for new files; a table kept as a single file is picked out of ``root`` by name."""
     path = os.path.join(root, f"{name}.parquet")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
