@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tickwise.operators.dataset import join_narrow
@@ -22,3 +24,12 @@ def test_small_landings_share_a_batch(spark, tmp_path):
     stream = stream_table(spark, str(tmp_path), "lines", "id long").writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
     stream.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start().awaitTermination()
     assert sizes == [40]
+
+
+def test_tasks_grow_in_number_with_the_bars(spark, monkeypatch):
+    monkeypatch.setattr(bars, "TASK_ROWS", 10)
+    day = dt.datetime(2020, 1, 1)
+    rows = [("A", day + dt.timedelta(days=i), 1.0, "f", day) for i in range(200)]
+    table = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, close double, source_file string, ingested_at timestamp")
+    current = bars.current_bars(table)
+    assert current.rdd.getNumPartitions() == 20 and current.count() == 200
