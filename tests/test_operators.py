@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from table_rows import assert_same_rows
 from tickwise.operators import bank as bank_ops
 from tickwise.operators import feature_scores as scores
 from tickwise.operators import quality as qual

@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from table_rows import assert_same_rows
 from tickwise.plans import pipeline_jobs
 from tickwise.session import materialize, work_path
 from tickwise.sources import vendor

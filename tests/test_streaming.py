@@ -9,7 +9,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from conftest import assert_same_rows
+from table_rows import assert_same_rows
 from tickwise.plans import bar_jobs, pipeline_jobs
 from tickwise.sources import vendor
 from tickwise.streaming import indicators as live

@@ -36,14 +36,18 @@ def count_below(matrix: np.ndarray, shift: float) -> int:
 
 
 def _refine(matrix: np.ndarray, near: float, known: np.ndarray, accuracy: float) -> tuple[float, np.ndarray]:
-    """Rayleigh quotient iteration from the eigenvalue guess ``near``, at right angles to the ``known`` vectors."""
+    """Rayleigh quotient iteration from the eigenvalue guess ``near``, at right angles to the ``known`` vectors.
+
+    The equations have the known vectors' eigenvalues moved far below all others. Else, where one equals the sought one, the
+    solution may be a known vector, of which nothing is left at right angles."""
+    apart = matrix - 2 * np.trace(matrix) * known @ known.T
     vector = np.random.default_rng(0).standard_normal(len(matrix))
     value = near
     for step in range(60):
         try:
-            vector = np.linalg.solve(matrix - value * np.eye(len(matrix)), vector)
+            vector = np.linalg.solve(apart - value * np.eye(len(matrix)), vector)
         except np.linalg.LinAlgError:
-            vector = np.linalg.solve(matrix - (value + accuracy) * np.eye(len(matrix)), vector)
+            vector = np.linalg.solve(apart - (value + accuracy) * np.eye(len(matrix)), vector)
         vector /= np.abs(vector).max()
         for _ in range(2):
             vector -= known @ (known.T @ vector)
