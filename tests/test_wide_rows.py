@@ -12,6 +12,14 @@ from tickwise.plans import bar_jobs
 #: How many tables with the features of all families each job writes.
 WIDE_TABLES = {
     "anova_scores": 0,
+    "mutual_info_scores": 0,
+    "select_features": 0,
+    "feature_image": 0,
+    "sample_weights": 0,
+    "split_stratified": 0,
+    "transform_splits": 0,
+    "labelled_dataset": 1,
+    "split_chronological": 1,
 }
 
 
