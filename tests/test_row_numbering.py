@@ -1,4 +1,4 @@
-"""Numbering rows reads and shuffles them once."""
+"""Numbering rows reads and shuffles them once, and joins nothing on the symbol alone."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from datetime import datetime, timedelta
 import pytest
 
 from tickwise.operators.blocks import number_rows
+from tickwise.operators.dataset import with_positions
 from tickwise.session import read_table
-from tickwise.sources.bars import series
+from tickwise.sources.bars import current_bars, series
 
 BAR = "symbol string, ts timestamp_ntz, open double, high double, low double, close double, adjusted_close double, volume long, dividend_amount double, split_coefficient double, source_file string, ingested_at timestamp"
 
@@ -30,3 +31,9 @@ def final_plan(df) -> str:
 
 def test_numbering_scans_the_bars_once(bars):
     assert final_plan(number_rows(series(bars, ["close"]))).count("FileScan") == 1
+
+
+def test_positions_need_one_join(bars):
+    found = with_positions(current_bars(bars))
+    assert final_plan(found).count("Join ") == 1
+    assert sorted((r.symbol, r.p, r.n_rows) for r in found.collect()) == [("A", i, 7) for i in range(7)] + [("B", i, 3) for i in range(3)]

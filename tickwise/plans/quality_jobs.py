@@ -33,10 +33,8 @@ def dataset_fingerprint(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_with_split(spark: SparkSession, root: str) -> DataFrame:
-    cur = current_bars(read_table(spark, root, "bars"))
-    pos = number_rows(cur, "symbol", "ts", "p")
-    sizes = pos.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_rows"))
-    return pos.join(sizes, "symbol").withColumn("split", ds.chronological_split_expr())
+    """Current bars with their chronological ``split``."""
+    return ds.with_positions(current_bars(read_table(spark, root, "bars"))).withColumn("split", ds.chronological_split_expr())
 
 
 def profile_numeric(spark: SparkSession, root: str) -> DataFrame:
