@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,6 +11,7 @@ from tickwise.operators.blocks import number_rows
 from tickwise.operators.dataset import with_positions
 from tickwise.session import read_table
 from tickwise.sources.bars import current_bars, series
+from tickwise.streaming import ingest
 
 BAR = "symbol string, ts timestamp_ntz, open double, high double, low double, close double, adjusted_close double, volume long, dividend_amount double, split_coefficient double, source_file string, ingested_at timestamp"
 
@@ -37,3 +39,10 @@ def test_positions_need_one_join(bars):
     found = with_positions(current_bars(bars))
     assert final_plan(found).count("Join ") == 1
     assert sorted((r.symbol, r.p, r.n_rows) for r in found.collect()) == [("A", i, 7) for i in range(7)] + [("B", i, 3) for i in range(3)]
+
+
+def test_stored_bars_are_chosen_when_the_table_is_read(spark, bars, tmp_path):
+    ingest.start_bar_table(bars, str(tmp_path / "state"))
+    assert spark.read.parquet(os.path.join(tmp_path, "state", "bars")).count() == 20
+    table = ingest.bar_table(spark, str(tmp_path / "state"))
+    assert table.count() == 10 and {r.file_name for r in table.collect()} == {"file2"}

@@ -42,8 +42,8 @@ def best_candidates(cands: DataFrame) -> DataFrame:
 
 
 def start_bar_table(bars: DataFrame, root: str) -> None:
-    """Seed the bar log with the stored bars (as full-layout candidates)."""
-    write_batch(best_candidates(vendor.candidates_from_bars(bars)), os.path.join(root, "bars"), BASE_BATCH)
+    """Seed the bar log with the stored bars (as full-layout candidates). Reading the table chooses between them, so it isn't done here too."""
+    write_batch(vendor.candidates_from_bars(bars), os.path.join(root, "bars"), BASE_BATCH)
     empty = bars.sparkSession.createDataFrame([], QUARANTINE_SCHEMA)
     write_batch(empty, os.path.join(root, "quarantine"), BASE_BATCH)
 
