@@ -10,7 +10,7 @@ import pytest
 from tickwise.operators.blocks import number_rows
 from tickwise.operators.dataset import with_positions
 from tickwise.session import read_table
-from tickwise.sources.bars import current_bars, series
+from tickwise.sources.bars import BUCKET, current_bars, series
 from tickwise.streaming import ingest
 
 BAR = "symbol string, ts timestamp_ntz, open double, high double, low double, close double, adjusted_close double, volume long, dividend_amount double, split_coefficient double, source_file string, ingested_at timestamp"
@@ -41,6 +41,14 @@ def test_positions_need_one_join(bars):
     assert sorted((r.symbol, r.p, r.n_rows) for r in found.collect()) == [("A", i, 7) for i in range(7)] + [("B", i, 3) for i in range(3)]
 
 
+def test_daily_bars_need_few_counts(spark):
+    """Made-up bars: one a day for ten weeks."""
+    rows = [("A", datetime(2024, 1, 1) + timedelta(days=i), 1.0, 2.0, 1.0, 1.5 + i, 1.0, 10, 0.0, 1.0, "file", datetime(2025, 1, 1)) for i in range(70)]
+    kept = series(spark.createDataFrame(rows, BAR), ["close"])
+    assert kept.select("symbol", BUCKET).distinct().count() == 10
+    assert [r.close for r in number_rows(kept).orderBy("t").collect()] == [1.5 + i for i in range(70)]
+
+
 def test_stored_bars_are_chosen_when_the_table_is_read(spark, bars, tmp_path):
     ingest.start_bar_table(bars, str(tmp_path / "state"))
     assert spark.read.parquet(os.path.join(tmp_path, "state", "bars")).count() == 20
