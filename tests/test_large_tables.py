@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from tickwise.operators import profile
 from tickwise.operators.dataset import join_narrow
 from tickwise.plans.stream_jobs import stream_table
 from tickwise.sources import bars
@@ -33,3 +36,21 @@ def test_tasks_grow_in_number_with_the_bars(spark, monkeypatch):
     table = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, close double, source_file string, ingested_at timestamp")
     current = bars.current_bars(table)
     assert current.rdd.getNumPartitions() == 20 and current.count() == 200
+
+
+def test_percentiles_are_exact_without_all_values_in_one_task(spark):
+    def value(i):
+        """Many equal values, a long tail, and some that are missing."""
+        return None if i % 11 == 0 else float("nan") if i % 13 == 0 else float(i % 7) if i % 3 else i**3 / 1e6
+
+    rows = [(None if i % 4 == 0 else "few" if i % 50 == 1 else "many", value(i), float(i * 7919 % 90_001)) for i in range(90_000)]
+    table = spark.createDataFrame(pd.DataFrame(rows, columns=["split", "a", "b"]).astype({"split": object}), "split string, a double, b double").repartition(9)
+    table = table.withColumn("none", F.lit(None).cast("double"))
+    found = profile.profile_numeric(table, features=["a", "b", "none"])
+    assert "percentile(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r.split, r.feature): r for r in found.collect()}
+    assert len(got) == 9
+    for (split, feature), r in got.items():
+        known = [x for s, *both in rows if s == split and feature != "none" and (x := both["ab".index(feature)]) is not None and x == x]
+        assert r["count"] == len(known)
+        assert (r.deciles, r.median) == (None, None) if not known else np.allclose([*r.deciles, r.median], np.percentile(known, [*range(10, 100, 10), 50]), rtol=1e-12)

@@ -10,7 +10,7 @@ from tickwise.operators import profile as prof
 from tickwise.operators import quality as qual
 from tickwise.operators.blocks import number_rows
 from tickwise.operators.labels import label_extrema
-from tickwise.session import read_table
+from tickwise.session import materialize, read_table, work_path
 from tickwise.sources.bars import current_bars, series
 
 
@@ -39,7 +39,8 @@ def current_with_split(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Per split and numeric column: counts, moments, extremes, median and deciles."""
-    return prof.profile_numeric(current_with_split(spark, root))
+    bars = current_with_split(spark, root).select("split", *prof.NUMERIC)
+    return prof.profile_numeric(materialize(bars, work_path(spark, "split_bars")))
 
 
 def compare_splits(spark: SparkSession, root: str) -> DataFrame:
