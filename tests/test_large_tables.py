@@ -8,7 +8,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tickwise.operators import profile
+from tickwise.operators import profile, smoothing
+from tickwise.operators.bank import BarBlocks
 from tickwise.operators.dataset import join_narrow
 from tickwise.plans.stream_jobs import stream_table
 from tickwise.sources import bars
@@ -54,3 +55,12 @@ def test_percentiles_are_exact_without_all_values_in_one_task(spark):
         known = [x for s, *both in rows if s == split and feature != "none" and (x := both["ab".index(feature)]) is not None and x == x]
         assert r["count"] == len(known)
         assert (r.deciles, r.median) == (None, None) if not known else np.allclose([*r.deciles, r.median], np.percentile(known, [*range(10, 100, 10), 50]), rtol=1e-12)
+
+
+def test_package_is_shipped_before_block_starts_are_sought(spark, monkeypatch):
+    """The Python workers of a new session can't import the package until it is sent to them."""
+    sent = []
+    monkeypatch.setattr(smoothing, "ship_package", sent.append)
+    bars = spark.range(12).selectExpr("'A' AS symbol", "timestamp_ntz'2024-01-01' + make_dt_interval(id) AS ts", "id AS t", "double(id) AS close")
+    starts = BarBlocks(bars, ["ema"], (6,), block_rows=4).find_starts()
+    assert sent == [spark] and {r.blk for r in starts.collect()} >= {1, 2}
